@@ -60,28 +60,47 @@ def with_previous(
 def _previous_single_group(
     df: DataFrame, ordering: list[Column], carried: list[str], order: str
 ) -> DataFrame:
-    """Previous row over one unbounded group, scanned day by day.
+    """Previous row over the one unbounded group of points without an activity."""
+    if order == "time":
+        bucket = F.to_date("date_time")
+        key = F.struct(F.col("date_time").isNotNull(), "date_time", "id")
+    else:
+        bucket = F.floor(F.col("id") / F.lit(1 << 20))
+        key = F.struct("id")
+    return previous_in_buckets(df, [], ordering, carried, bucket, key)
+
+
+def previous_in_buckets(
+    df: DataFrame,
+    group_cols: list[str],
+    ordering: list[Column],
+    carried: list[str],
+    bucket: Column,
+    order_key: Column,
+) -> DataFrame:
+    """`prev_<c>` columns over groups that may be too large for one task.
 
-    The bucket must be monotone in the ordering: the day of the time for
-    time order (NULL times form the first bucket), an id range for id order.
+    Rows are windowed per (group, bucket), where `bucket` is monotone in
+    `ordering` (for example the day of the time). The first row of each
+    bucket takes the last row of the previous non-empty bucket of its group,
+    found in a per-bucket summary with one row per bucket. `order_key` is a
+    struct whose maximum picks a bucket's last row. NULL group keys match.
     """
-    bucket = (
-        F.to_date("date_time") if order == "time" else F.floor(F.col("id") / F.lit(1 << 20))
-    )
     b = "__bucket"
     d = df.withColumn(b, bucket)
-    w = Window.partitionBy(b).orderBy(*ordering)
+    w = Window.partitionBy(*group_cols, b).orderBy(*ordering)
     d = d.select("*", *_prev_cols(w, carried), F.row_number().over(w).alias("__rn"))
-    key = (
-        F.struct(F.col("date_time").isNotNull(), "date_time", "id")
-        if order == "time"
-        else F.struct("id")
+    last = d.groupBy(*group_cols, b).agg(F.max_by(F.struct(*carried), order_key).alias("__last"))
+    wb = Window.partitionBy(*group_cols).orderBy(F.col(b).asc_nulls_first())
+    links = last.select(
+        *[F.col(g).alias(f"__g_{g}") for g in group_cols],
+        F.col(b).alias("__b2"),
+        F.lag("__last").over(wb).alias("__prev"),
     )
-    last = d.groupBy(b).agg(F.max_by(F.struct(*carried), key).alias("__last"))
-    wb = Window.orderBy(F.col(b).asc_nulls_first())
-    # One row per bucket: a single-partition window over it is cheap.
-    links = last.select(F.col(b).alias("__b2"), F.lag("__last").over(wb).alias("__prev"))
-    d = d.join(links, d[b].eqNullSafe(links["__b2"]), "left")
+    cond = d[b].eqNullSafe(links["__b2"])
+    for g in group_cols:
+        cond = cond & d[g].eqNullSafe(links[f"__g_{g}"])
+    d = d.join(links, cond, "left")
     fixed = [
         F.when(F.col("__rn") == 1, F.col(f"__prev.{c}"))
         .otherwise(F.col(f"prev_{c}"))
