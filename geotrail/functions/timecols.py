@@ -46,3 +46,23 @@ def year_of(ts) -> Column:
 def month_start(ts) -> Column:
     """First day of the calendar month, as a date."""
     return F.trunc(F.to_date(_col(ts)), "month")
+
+
+def parse_wall_clock(text, date_sep: str = "-") -> Column:
+    """Wall-clock time from 'yyyy-M-d H:m:s' text (or 'yyyy/M/d H:m:s'); NULL if invalid.
+
+    Parsed without any time zone, so no daylight-saving gap can shift a
+    value. The year has four digits; month, day, hour, minute and second one
+    or two; date and time are separated by white space. Calendar and clock
+    ranges are checked: Feb 30, 25:61 and second 60 all give NULL. Pass a
+    plain column (or lambda variable): it is referenced several times.
+    """
+    s = _col(text)
+    sep = "/" if date_sep == "/" else "-"
+    pat = rf"^(\d{{4}}){sep}(\d{{1,2}}){sep}(\d{{1,2}})\s+(\d{{1,2}}):(\d{{1,2}}):(\d{{1,2}})$"
+
+    def part(i):
+        return F.regexp_extract(s, pat, i).cast("int")
+
+    ts = F.try_make_timestamp_ntz(part(1), part(2), part(3), part(4), part(5), part(6))
+    return F.when(s.rlike(pat) & (part(6) <= 59), ts)
