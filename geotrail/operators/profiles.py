@@ -13,7 +13,13 @@ from pyspark.sql import functions as F
 from geotrail.functions.geo import haversine_km
 from geotrail.functions.text import lower_mode
 from geotrail.functions.timecols import month_start, whole_hours, year_of
-from geotrail.operators.sequences import POINT_COLUMNS, distance_per_activity, previous_in_buckets, segments
+from geotrail.operators.sequences import (
+    POINT_COLUMNS,
+    distance_per_activity,
+    points_and_distance_per_activity,
+    previous_in_buckets,
+    segments,
+)
 
 
 def _acts(activities: DataFrame) -> DataFrame:
@@ -47,17 +53,9 @@ def top_users_by_distance(activities: DataFrame, trackpoints: DataFrame, k: int
     )
 
 
-def _per_activity_points_and_distance(trackpoints: DataFrame) -> DataFrame:
-    counts = trackpoints.filter(F.col("activity_id").isNotNull()).groupBy("activity_id").agg(
-        F.count(F.lit(1)).alias("points")
-    )
-    dist = distance_per_activity(trackpoints).select("activity_id", "distance_km")
-    return counts.join(dist, "activity_id", "full")
-
-
 def user_summary(users: DataFrame, activities: DataFrame, trackpoints: DataFrame) -> DataFrame:
     """One profile row per user: counts, first/last start, whole hours, modes, distance."""
-    per_act = _per_activity_points_and_distance(trackpoints)
+    per_act = points_and_distance_per_activity(trackpoints).select("activity_id", "points", "distance_km")
     acts = _acts(activities).select(
         "activity_id",
         "user_id",

@@ -155,6 +155,21 @@ def distance_per_activity(points: DataFrame) -> DataFrame:
     )
 
 
+def points_and_distance_per_activity(points: DataFrame) -> DataFrame:
+    """(activity_id, points, distance_km, pairs) in one window pass over the points.
+
+    Every point counts; only consecutive pairs with coordinates and times
+    add distance. One shuffle by activity serves both figures.
+    """
+    pairs = with_previous(points.select(*POINT_COLUMNS), "time", include_orphans=False)
+    ok = F.col("prev_id").isNotNull() & valid_pair(True)
+    return pairs.groupBy("activity_id").agg(
+        F.count(F.lit(1)).alias("points"),
+        F.coalesce(F.sum(F.when(ok, segment_km())), F.lit(0.0)).alias("distance_km"),
+        F.sum(ok.cast("bigint")).alias("pairs"),
+    )
+
+
 def segment_distances(points: DataFrame) -> DataFrame:
     """Every trackpoint with the great-circle distance from the previous one.
 

@@ -27,6 +27,9 @@ def scan_table(spark: SparkSession, table_dir: str, table: str = "trackpoints")
     return read_table(spark, table_dir, table).to(TABLE_SCHEMAS[table])
 
 
+SCAN_TABLE_SQL = "SELECT * FROM trackpoints"
+
+
 def preview_table(
     spark: SparkSession, table_dir: str, table: str = "activities", n: int = 20
 ) -> DataFrame:
@@ -38,6 +41,9 @@ def preview_table(
     return read_table(spark, table_dir, table).orderBy(F.col("id").asc_nulls_last()).limit(n)
 
 
+PREVIEW_TABLE_SQL = "SELECT * FROM activities ORDER BY id LIMIT 20"
+
+
 def write_table(df: DataFrame, path: str, name: str, sort_by: list[str] | None = None) -> str:
     """Write `df` with the declared schema of `name` to a new folder.
 
