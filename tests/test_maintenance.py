@@ -61,7 +61,8 @@ def test_append_new_deliveries_rerun_adds_nothing(spark, sf001):
     assert merged_acts.select("id").distinct().count() == merged_acts.count()
     assert merged_pts.select("id").distinct().count() == merged_pts.count()
     stored = read_table(spark, sf001, "activities")
-    assert merged_acts.join(stored, list(stored.columns), "left_semi").count() == stored.count()
+    # Every stored activity is kept unchanged (exceptAll treats NULLs as equal).
+    assert stored.exceptAll(merged_acts).count() == 0
     # Second merge over the merged tables finds nothing new.
     traj, labels = read_table(spark, sf001, "trajectory_files"), read_table(spark, sf001, "label_files")
     new_acts, new_pts, _ = M.new_deliveries(I.analyse(traj, labels), merged_acts, merged_pts)
