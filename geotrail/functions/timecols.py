@@ -48,21 +48,34 @@ def month_start(ts) -> Column:
     return F.trunc(F.to_date(_col(ts)), "month")
 
 
-def parse_wall_clock(text, date_sep: str = "-") -> Column:
-    """Wall-clock time from 'yyyy-M-d H:m:s' text (or 'yyyy/M/d H:m:s'); NULL if invalid.
+def _wall_clock_pattern(date_sep: str) -> str:
+    sep = "/" if date_sep == "/" else "-"
+    return rf"^\d{{4}}{sep}\d{{1,2}}{sep}\d{{1,2}}\s+\d{{1,2}}:\d{{1,2}}:\d{{1,2}}$"
+
+
+def wall_clock_parts(text, date_sep: str = "-") -> Column:
+    """The six numeric fields of a 'yyyy-M-d H:m:s' text, split once."""
+    sep = "/" if date_sep == "/" else "-"
+    return F.split(_col(text), rf"[{sep}:\s]+")
+
+
+def wall_clock_from_parts(text, parts, date_sep: str = "-") -> Column:
+    """Wall-clock time from a text and its `wall_clock_parts`; NULL if invalid.
 
     Parsed without any time zone, so no daylight-saving gap can shift a
     value. The year has four digits; month, day, hour, minute and second one
     or two; date and time are separated by white space. Calendar and clock
-    ranges are checked: Feb 30, 25:61 and second 60 all give NULL. Pass a
-    plain column (or lambda variable): it is referenced several times.
+    ranges are checked: Feb 30, 25:61 and second 60 all give NULL.
     """
-    s = _col(text)
-    sep = "/" if date_sep == "/" else "-"
-    pat = rf"^(\d{{4}}){sep}(\d{{1,2}}){sep}(\d{{1,2}})\s+(\d{{1,2}}):(\d{{1,2}}):(\d{{1,2}})$"
+    t, p = _col(text), _col(parts)
 
     def part(i):
-        return F.regexp_extract(s, pat, i).cast("int")
+        return F.get(p, i).cast("int")
+
+    ts = F.try_make_timestamp_ntz(part(0), part(1), part(2), part(3), part(4), part(5))
+    return F.when(t.rlike(_wall_clock_pattern(date_sep)) & (part(5) <= 59), ts)
 
-    ts = F.try_make_timestamp_ntz(part(1), part(2), part(3), part(4), part(5), part(6))
-    return F.when(s.rlike(pat) & (part(6) <= 59), ts)
+
+def parse_wall_clock(text, date_sep: str = "-") -> Column:
+    """`wall_clock_from_parts` for a plain column (the split is repeated per field)."""
+    return wall_clock_from_parts(text, wall_clock_parts(text, date_sep), date_sep)
