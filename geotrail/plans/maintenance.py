@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from geotrail.operators import ingest as I
 from geotrail.operators import maintenance as M
 from geotrail.operators import quality as Q
-from geotrail.session import new_run_dir
+from geotrail.session import cut_lineage, new_run_dir
 from geotrail.sources.tables import read_table, table_path, write_table
 
 
@@ -45,7 +45,8 @@ def merge_new_deliveries(spark: SparkSession, table_dir: str, out_dir: str) -> s
     """Append newly landed, not yet stored activities and their points; write merged tables."""
     traj, labels = (read_table(spark, table_dir, n) for n in ("trajectory_files", "label_files"))
     acts, pts = (read_table(spark, table_dir, n) for n in ("activities", "trackpoints"))
-    classified = I.analyse(traj, labels)
+    # Several steps read the classified files: materialise the parse once.
+    classified = cut_lineage(I.analyse(traj, labels).drop("lines", "time_text"))
     new_acts, new_pts, _ = M.new_deliveries(classified, acts, pts)
     merged_acts = acts.unionByName(new_acts.select(*acts.columns))
     merged_pts = pts.unionByName(new_pts.select(*pts.columns))
