@@ -139,6 +139,35 @@ def activity_summary(spark: SparkSession, table_dir: str) -> DataFrame:
     return T.activity_summary(*_t(spark, table_dir, "activities", "trackpoints"))
 
 
+ACTIVITY_SUMMARY_SQL = f"""
+WITH p AS (
+  SELECT *, lag(latitude) OVER wt AS plat, lag(longitude) OVER wt AS plon
+  FROM trackpoints WHERE activity_id IS NOT NULL
+  WINDOW wt AS (PARTITION BY activity_id ORDER BY date_time ASC NULLS FIRST, id ASC)
+), v AS (
+  SELECT activity_id, altitude - lag(altitude) OVER (PARTITION BY activity_id ORDER BY id) AS step
+  FROM trackpoints WHERE activity_id IS NOT NULL AND altitude IS NOT NULL AND altitude > -777
+), g AS (
+  SELECT activity_id, CAST(sum(CASE WHEN step IS NULL THEN NULL ELSE greatest(0, step) END) AS BIGINT) AS gain
+  FROM v GROUP BY activity_id
+), s AS (
+  SELECT activity_id, count(*) AS points,
+         sum(CASE WHEN altitude IS NOT NULL AND altitude > -777 THEN 1 ELSE 0 END) AS valid_altitude_points,
+         min(date_time) AS first_time, max(date_time) AS last_time,
+         coalesce(sum(CASE WHEN plat IS NOT NULL AND plon IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL
+                      THEN {haversine_sql('plat', 'plon', 'latitude', 'longitude')} END), 0.0) AS path_km,
+         min(latitude) AS min_latitude, max(latitude) AS max_latitude,
+         min(longitude) AS min_longitude, max(longitude) AS max_longitude
+  FROM p GROUP BY activity_id
+)
+SELECT a.id AS activity_id, a.user_id, lower(a.transportation_mode) AS mode,
+       coalesce(s.points, 0) AS points, CAST(coalesce(s.valid_altitude_points, 0) AS BIGINT) AS valid_altitude_points,
+       s.first_time, s.last_time, coalesce(s.path_km, 0.0) AS path_km, g.gain AS altitude_gain,
+       s.min_latitude, s.max_latitude, s.min_longitude, s.max_longitude
+FROM activities a LEFT JOIN s ON s.activity_id = a.id LEFT JOIN g ON g.activity_id = a.id
+"""
+
+
 def daily_distance_per_user(spark: SparkSession, table_dir: str) -> DataFrame:
     """Kilometres travelled per user and calendar day."""
     return P.daily_distance_per_user(*_t(spark, table_dir, "activities", "trackpoints"))
