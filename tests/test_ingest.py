@@ -86,3 +86,44 @@ def test_bad_label_line_fails_before_writing(spark):
     lab = _landing(spark, [("d1/Data/112/labels.txt", LABELS + "2008/06/01 09:00:00\twalk\n")])
     with pytest.raises(I.LabelFormatError):
         I.analyse(traj, lab)
+
+
+def brute_point_cloud(rows, user):
+    pat = B.re.compile(r"^[^/]+/Data/" + user + r"/Trajectory/[^/]+\.plt$")
+    out = []
+    for path, body in B.current(rows).items():
+        if not pat.match(path):
+            continue
+        for no, line in enumerate(B.lines_of(body)[6:], 1):
+            f = line.strip(B.WS).split(",")
+            if len(f) < 4:
+                continue
+            a, b, c = (x.strip(B.WS) for x in (f[0], f[1], f[3]))
+            if all(B.NUM.match(x) for x in (a, b, c)):
+                out.append((path, no, float(b), float(a), float(c)))
+    return sorted(out)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_point_cloud_and_grid_match_plain_python(spark, request, folder):
+    import math
+
+    from geotrail.operators import landing_views as L
+
+    table_dir = request.getfixturevalue(folder)
+    rows = _rows(table_dir, "trajectory_files")
+    users = sorted({B.TRAJ.match(p).group(2) for p, _, _ in rows if B.TRAJ.match(p)})
+    for user in ["128", users[0]]:
+        want = brute_point_cloud(rows, user)
+        got = sorted(tuple(r) for r in P.user_point_cloud(spark, table_dir, user).collect())
+        assert got == want
+        cells = {}
+        for _, _, lon, lat, alt in want:
+            k = (math.floor(lon / 0.01), math.floor(lat / 0.01))
+            n, s, c = cells.get(k, (0, 0.0, 0))
+            cells[k] = (n + 1, s + (alt if alt > -777 else 0.0), c + (1 if alt > -777 else 0))
+        grid = {(r.cell_x, r.cell_y): (r.points, r.avg_alt) for r in L.altitude_grid(P.user_point_cloud(spark, table_dir, user)).collect()}
+        assert grid.keys() == cells.keys()
+        for k, (n, s, c) in cells.items():
+            assert grid[k][0] == n
+            assert (grid[k][1] is None) if c == 0 else grid[k][1] == pytest.approx(s / c)
