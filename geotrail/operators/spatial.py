@@ -36,9 +36,11 @@ def _with_user(df: DataFrame, activities: DataFrame) -> DataFrame:
 def grid_visit_counts(activities: DataFrame, trackpoints: DataFrame, cell: float = 0.01) -> DataFrame:
     """Points, distinct activities and distinct users per grid cell."""
     ca = _with_user(_cell_activity(trackpoints, cell), activities)
+    # Rows are already one per (cell, activity), so counting activity ids is
+    # exact and leaves a single distinct aggregate (no row expansion).
     return ca.groupBy("cell_x", "cell_y").agg(
         F.sum("n").cast("bigint").alias("points"),
-        F.count_distinct("activity_id").alias("activities"),
+        F.count("activity_id").alias("activities"),
         F.count_distinct("user_id").alias("users"),
     )
 
