@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from geotrail.functions.geo import BOX_HALF_WIDTH, BOX_LAT, BOX_LON, box_prefilter, in_box
 from geotrail.functions.text import lower_mode
 from geotrail.functions.timecols import whole_hours, whole_minutes, year_of
-from geotrail.operators.sequences import POINT_COLUMNS, with_previous
+from geotrail.operators.sequences import with_previous
 
 
 def count_entries(users: DataFrame, activities: DataFrame, trackpoints: DataFrame) -> DataFrame:

@@ -9,7 +9,6 @@ appended to or deleted from an earlier run, so no row can appear twice.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from geotrail.operators import ingest as I
 from geotrail.operators import landing_views as L
