@@ -127,3 +127,53 @@ def test_point_cloud_and_grid_match_plain_python(spark, request, folder):
         for k, (n, s, c) in cells.items():
             assert grid[k][0] == n
             assert (grid[k][1] is None) if c == 0 else grid[k][1] == pytest.approx(s / c)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_summary_by_delivery_matches_plain_python(spark, request, folder):
+    table_dir = request.getfixturevalue(folder)
+    rows = _rows(table_dir, "trajectory_files")
+    acts, _, rej = B.ingest(rows, _rows(table_dir, "label_files"))
+    want = {}
+    for path, _, _ in rows:
+        d = path.split("/")[0]
+        want.setdefault(d, {"landings": 0, "files": set()})
+        want[d]["landings"] += 1
+        want[d]["files"].add(path)
+    got = {r.delivery: r for r in P.ingest_summary_by_delivery(spark, table_dir).collect()}
+    assert set(got) == set(want)
+    for d, w in want.items():
+        g = got[d]
+        assert (g.landings, g.files) == (w["landings"], len(w["files"]))
+        scanned = {p for p in w["files"] if B.TRAJ.match(p)}
+        assert g.scanned == len(scanned)
+        mine = [a for a in acts if a[2].split("/")[0] == d]
+        assert g.loaded == len(mine)
+        assert g.files_without_points == sum(1 for a in mine if a[6] == 0)
+        for reason in ("too_long", "bad_bounds", "no_label", "unknown_user"):
+            assert getattr(g, reason) == sum(1 for p, n, r in rej if r == reason and n is None and p.split("/")[0] == d)
+
+
+def test_append_new_deliveries_matches_plain_python(spark, sf001):
+    from geotrail.plans import maintenance as PM
+
+    acts, pts, _ = B.ingest(_rows(sf001, "trajectory_files"), _rows(sf001, "label_files"))
+    stored = pq.read_table(os.path.join(sf001, "activities.parquet")).to_pylist()
+    stored_pts = pq.read_table(os.path.join(sf001, "trackpoints.parquet")).to_pylist()
+    keys = {(a["user_id"], a["start_date_time"], a["end_date_time"]) for a in stored}
+    fresh = {}
+    for a in acts:  # already in (user, path) order
+        k = (a[1], a[4], a[5])
+        if k not in keys and (k not in fresh or a[2] < fresh[k][2]):
+            fresh[k] = a
+    chosen = sorted(fresh.values(), key=lambda a: (a[1], a[2]))
+    next_id = max(a["id"] for a in stored) + 1
+    want = sorted((a["id"], a["user_id"], a["transportation_mode"], a["start_date_time"], a["end_date_time"]) for a in stored)
+    counts = {}
+    for p in stored_pts:
+        counts[p["activity_id"]] = counts.get(p["activity_id"], 0) + 1
+    want = [w + (counts.get(w[0], 0),) for w in want]
+    for i, a in enumerate(chosen):
+        want.append((next_id + i, a[1], a[3], a[4], a[5], a[6]))
+    got = sorted(tuple(r) for r in PM.append_new_deliveries(spark, sf001).collect())
+    assert got == sorted(want)
