@@ -1,41 +1,70 @@
-"""Time column expressions over zone-free (timestamp_ntz) wall-clock times."""
+"""Time column expressions over zone-free (timestamp_ntz) wall-clock times.
+
+Differences and offsets are computed by calendar arithmetic (days times
+86400 plus seconds of the day), so no time zone takes part and a session
+zone with daylight-saving changes never shifts a result.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-def _epoch() -> Column:
-    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _epoch_date() -> Column:
+    return F.lit("1970-01-01").cast("date")
+
+
+def epoch_seconds(ts) -> Column:
+    """Seconds since 1970-01-01 00:00 of a wall-clock time."""
+    t = _col(ts)
+    days = F.datediff(F.to_date(t), _epoch_date()).cast("bigint")
+    return days * F.lit(86400) + F.hour(t) * F.lit(3600) + F.minute(t) * F.lit(60) + F.second(t)
+
+
+def from_epoch_seconds(secs) -> Column:
+    """Wall-clock time `secs` seconds after 1970-01-01 00:00 (timestamp_ntz)."""
+    s = _col(secs).cast("bigint")
+    days = F.floor(s / F.lit(86400)).cast("bigint")
+    rem = s - days * F.lit(86400)
+    d = F.date_add(_epoch_date(), days.cast("int"))
+    return F.make_timestamp_ntz(
+        F.year(d),
+        F.month(d),
+        F.dayofmonth(d),
+        F.floor(rem / F.lit(3600)).cast("int"),
+        F.floor((rem % F.lit(3600)) / F.lit(60)).cast("int"),
+        (rem % F.lit(60)).cast("int"),
+    )
+
+
 def seconds_between(start, end) -> Column:
     """Whole seconds from `start` to `end` (negative when end is earlier)."""
-    return F.timestamp_diff("SECOND", _col(start), _col(end))
+    return epoch_seconds(end) - epoch_seconds(start)
+
+
+def _whole_units(secs: Column, unit: int) -> Column:
+    """Count of whole units in `secs`, truncated toward zero."""
+    return (F.signum(secs) * F.floor(F.abs(secs) / F.lit(unit))).cast("bigint")
 
 
 def whole_hours(start, end) -> Column:
     """Whole hours from `start` to `end`, truncated toward zero."""
-    return F.timestamp_diff("HOUR", _col(start), _col(end))
+    return _whole_units(seconds_between(start, end), 3600)
 
 
 def whole_minutes(start, end) -> Column:
     """Whole minutes from `start` to `end`, truncated toward zero."""
-    return F.timestamp_diff("MINUTE", _col(start), _col(end))
+    return _whole_units(seconds_between(start, end), 60)
 
 
-def epoch_seconds(ts) -> Column:
-    """Seconds since 1970-01-01 00:00 of a wall-clock time."""
-    return F.timestamp_diff("SECOND", _epoch(), _col(ts))
-
-
-def from_epoch_seconds(secs) -> Column:
-    """Wall-clock time `secs` seconds after 1970-01-01 00:00."""
-    return F.timestamp_add("SECOND", _col(secs), _epoch())
+def hour_start(ts) -> Column:
+    """The wall-clock time truncated to the hour, still zone-free (timestamp_ntz)."""
+    return from_epoch_seconds(F.floor(epoch_seconds(ts) / F.lit(3600)) * F.lit(3600))
 
 
 def year_of(ts) -> Column:

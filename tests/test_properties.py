@@ -50,3 +50,19 @@ def test_haversine_symmetric_and_non_negative(spark, pairs):
     for r in out:
         assert r.ab >= 0 and r.ab <= math.pi * 6371.0 + 1e-6
         assert math.isclose(r.ab, r.ba, rel_tol=1e-9, abs_tol=1e-9)
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, sf001):
+    from geotrail.plans import analyses as PA
+    from geotrail.plans import trajectories as PT
+
+    jobs = [PA.year_most_hours, PA.invalid_activities, PT.recording_gaps, PT.split_trips_at_gaps, PT.user_summary]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        utc = [sorted(tuple(r) for r in job(spark, sf001).collect()) for job in jobs]
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        ny = [sorted(tuple(r) for r in job(spark, sf001).collect()) for job in jobs]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert utc == ny
