@@ -44,14 +44,19 @@ def preview_table(
 PREVIEW_TABLE_SQL = "SELECT * FROM activities ORDER BY id LIMIT 20"
 
 
-def write_table(df: DataFrame, path: str, name: str, sort_by: list[str] | None = None) -> str:
-    """Write `df` with the declared schema of `name` to a new folder.
-
-    The folder must not exist yet (Spark's default error-if-exists mode), so a
-    job never overwrites or deletes data it did not make in the same run.
+def write_table(
+    df: DataFrame, path: str, name: str, sort_by: list[str] | None = None, mode: str = "errorifexists"
+) -> str:
+    """Write `df` with the declared schema of `name`.
+
+    By default the folder must not exist yet, so a job never overwrites data
+    it did not make in the same run; `mode="append"` adds part files to an
+    existing table instead. Replacing a table is not offered.
     """
+    if mode not in ("errorifexists", "append"):
+        raise ValueError("mode must be 'errorifexists' or 'append'")
     out = df.to(TABLE_SCHEMAS[name])
     if sort_by:
         out = out.sortWithinPartitions(*sort_by)
-    out.write.parquet(path)
+    out.write.mode(mode).parquet(path)
     return path
