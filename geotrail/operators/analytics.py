@@ -17,12 +17,24 @@ from geotrail.functions.timecols import whole_hours, whole_minutes, year_of
 from geotrail.operators.sequences import with_previous
 
 
+def _tagged_counts(**tables: DataFrame) -> DataFrame:
+    """One row with the row count of each named table.
+
+    Each table contributes a one-row partial count tagged with its name; the
+    small union is folded by a single aggregation, so no join is needed.
+    """
+    parts = [
+        df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("t"), "n") for name, df in tables.items()
+    ]
+    u = parts[0]
+    for p in parts[1:]:
+        u = u.unionByName(p)
+    return u.agg(*[F.sum(F.when(F.col("t") == name, F.col("n"))).cast("bigint").alias(name) for name in tables])
+
+
 def count_entries(users: DataFrame, activities: DataFrame, trackpoints: DataFrame) -> DataFrame:
     """Row counts of the three tables in one row."""
-    u = users.agg(F.count(F.lit(1)).alias("users"))
-    a = activities.agg(F.count(F.lit(1)).alias("activities"))
-    t = trackpoints.agg(F.count(F.lit(1)).alias("trackpoints"))
-    return u.crossJoin(a).crossJoin(t)
+    return _tagged_counts(users=users, activities=activities, trackpoints=trackpoints)
 
 
 def avg_activities_per_user(users: DataFrame, activities: DataFrame) -> DataFrame:
@@ -31,10 +43,11 @@ def avg_activities_per_user(users: DataFrame, activities: DataFrame) -> DataFram
     The division runs in decimal arithmetic so that the half-up rounding is
     exact; NULL when there are no users.
     """
-    u = users.agg(F.count(F.lit(1)).cast("decimal(20,0)").alias("u"))
-    a = activities.agg(F.count(F.lit(1)).cast("decimal(20,0)").alias("a"))
-    avg = F.round(F.try_divide(F.col("a"), F.col("u")), 4).cast("double")
-    return a.crossJoin(u).select(avg.alias("avg_activities"))
+    c = _tagged_counts(a=activities, u=users)
+    avg = F.round(
+        F.try_divide(F.col("a").cast("decimal(20,0)"), F.col("u").cast("decimal(20,0)")), 4
+    ).cast("double")
+    return c.select(avg.alias("avg_activities"))
 
 
 def top_users_by_activity(activities: DataFrame, k: int = 20) -> DataFrame:
@@ -140,11 +153,9 @@ def total_distance(
         F.lag("latitude").over(w).alias("plat"),
         F.lag("longitude").over(w).alias("plon"),
     )
-    inner = pairs.agg(
-        F.coalesce(F.sum(haversine_km("plat", "plon", "latitude", "longitude")), F.lit(0.0)).alias("d")
-    )
+    inner = pairs.agg(F.sum(haversine_km("plat", "plon", "latitude", "longitude")).alias("d"))
     if per_activity:
-        total = inner.select(F.col("d").alias("distance_km"))
+        total = inner.select(F.coalesce(F.col("d"), F.lit(0.0)).alias("distance_km"))
     else:
         key = F.struct("date_time", "id")
         days = pts.groupBy("__day").agg(
@@ -153,18 +164,18 @@ def total_distance(
         )
         wd = Window.orderBy("__day")  # one row per day: small
         links = days.select(
-            F.col("first"), F.lag("last").over(wd).alias("prev_last")
-        ).agg(
-            F.coalesce(
-                F.sum(
-                    haversine_km(
-                        "prev_last.latitude", "prev_last.longitude", "first.latitude", "first.longitude"
-                    )
-                ),
-                F.lit(0.0),
-            ).alias("l")
+            haversine_km(
+                F.lag("last").over(wd)["latitude"],
+                F.lag("last").over(wd)["longitude"],
+                F.col("first.latitude"),
+                F.col("first.longitude"),
+            ).alias("d")
+        )
+        # Inner pairs and day-to-day links are both partial sums: add them
+        # through a union and one aggregation.
+        total = inner.unionByName(links.agg(F.sum("d").alias("d"))).agg(
+            F.coalesce(F.sum("d"), F.lit(0.0)).alias("distance_km")
         )
-        total = inner.crossJoin(links).select((F.col("d") + F.col("l")).alias("distance_km"))
     return total.select(F.lit(user_id).alias("user_id"), "distance_km")
 
 

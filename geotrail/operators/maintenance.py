@@ -42,9 +42,8 @@ def new_deliveries(
     fresh = kept.join(stored_keys, ["user_folder", "start_date_time", "end_date_time"], "left_anti")
     first = fresh.groupBy("user_folder", "start_date_time", "end_date_time").agg(F.min("path").alias("path"))
     fresh = fresh.join(first.select("path"), "path", "left_semi")
-    maxima = activities.agg(F.max("id").alias("a")).crossJoin(trackpoints.agg(F.max("id").alias("t"))).first()
-    a0 = (maxima["a"] or 0) + 1
-    t0 = (maxima["t"] or 0) + 1
+    a0 = (activities.agg(F.max("id")).first()[0] or 0) + 1
+    t0 = (trackpoints.agg(F.max("id")).first()[0] or 0) + 1
     ids = number_kept_files(fresh, a0, t0)
     meta = fresh.select("path", "transportation_mode", "start_date_time", "end_date_time")
     new_acts = ids.join(meta, "path").select(
