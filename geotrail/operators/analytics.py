@@ -207,20 +207,35 @@ def top_altitude_gain(activities: DataFrame, trackpoints: DataFrame, k: int = 20
     )
 
 
+ID_RANGE = 1 << 20
+
+
 def backward_time_jumps(activities: DataFrame, trackpoints: DataFrame) -> DataFrame:
     """Per user, pairs of points with adjacent ids where the lower id is 6+ minutes later.
 
-    This is the literal "invalid activity" query: p.id = q.id + 1 across any
+    This is the literal "invalid activity" rule: p.id = q.id + 1 across any
     activities, counted when q is at least 360 s after p (whole minutes > 5),
-    charged to p's user. Counted per activity first, then joined.
+    charged to p's user. Points are scanned in id ranges by one window; the
+    last point of each range is also copied into the next range, so pairs
+    across a range boundary are seen too. One shuffle, no self-join. Counts
+    are taken per activity before the join to activities.
     """
-    p = trackpoints.filter(F.col("date_time").isNotNull()).select(
-        F.col("id").alias("p_id"), "activity_id", F.col("date_time").alias("p_time")
+    pts = trackpoints.filter(F.col("id").isNotNull()).select("id", "activity_id", "date_time")
+    b = F.floor(F.col("id") / F.lit(ID_RANGE))
+    last_of_range = (F.col("id") + 1) % F.lit(ID_RANGE) == 0
+    copies = F.when(
+        last_of_range, F.array(F.struct(b.alias("b"), F.lit(False).alias("carry")), F.struct((b + 1).alias("b"), F.lit(True).alias("carry")))
+    ).otherwise(F.array(F.struct(b.alias("b"), F.lit(False).alias("carry"))))
+    rows = pts.select("*", F.explode(copies).alias("c")).select("id", "activity_id", "date_time", "c.b", "c.carry")
+    w = Window.partitionBy("b").orderBy("id")
+    x = rows.select(
+        "*", F.lag("id").over(w).alias("prev_id"), F.lag("date_time").over(w).alias("prev_time")
     )
-    q = trackpoints.filter(F.col("date_time").isNotNull() & F.col("id").isNotNull()).select(
-        (F.col("id") + 1).alias("p_id"), F.col("date_time").alias("q_time")
+    pairs = x.filter(
+        ~F.col("carry")
+        & (F.col("prev_id") == F.col("id") - 1)
+        & (whole_minutes("date_time", "prev_time") > 5)
     )
-    pairs = p.join(q, "p_id").filter(whole_minutes("p_time", "q_time") > 5)
     per_act = pairs.groupBy("activity_id").agg(F.count(F.lit(1)).alias("n"))
     acts = activities.select(F.col("id").alias("activity_id"), "user_id")
     return (

@@ -66,3 +66,13 @@ def test_results_do_not_depend_on_session_time_zone(spark, sf001):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert utc == ny
+
+
+def test_backward_jumps_across_id_ranges(spark, sf001, odd, monkeypatch):
+    from geotrail.plans import analyses as PA
+    from tests.oracle import assert_same
+
+    # Tiny ranges put many id-adjacent pairs across range boundaries.
+    monkeypatch.setattr(A, "ID_RANGE", 7)
+    for d in (sf001, odd):
+        assert_same(PA.backward_time_jumps(spark, d), PA.BACKWARD_TIME_JUMPS_SQL, d)
