@@ -94,27 +94,42 @@ def place_clusters(stays: DataFrame, link_m: float = 100.0) -> DataFrame:
     side_km = link_m / 1000.0 / math.sqrt(3.0) * 0.999
     x, y, z = _unit_xyz(F.col("latitude"), F.col("longitude"))
     r = F.lit(EARTH_RADIUS_KM / side_km)
+    # Coordinates in units of the cube side: cube (cx, cy, cz) spans [c, c + 1) on each axis.
     s = stays.select(
         "activity_id",
         "arrive",
         "latitude",
         "longitude",
-        F.floor(x * r).alias("cx"),
-        F.floor(y * r).alias("cy"),
-        F.floor(z * r).alias("cz"),
-    )
+        (x * r).alias("ux"),
+        (y * r).alias("uy"),
+        (z * r).alias("uz"),
+    ).select("*", F.floor("ux").alias("cx"), F.floor("uy").alias("cy"), F.floor("uz").alias("cz"))
     s = s.withColumn("cube", F.concat_ws(":", "cx", "cy", "cz"))
+    link_u = (link_m / 1000.0) / side_km
     offsets = [(a, b, c) for a in range(-2, 3) for b in range(-2, 3) for c in range(-2, 3) if (a, b, c) > (0, 0, 0)]
     off = F.explode(F.array(*[F.array(F.lit(a), F.lit(b), F.lit(c)) for a, b, c in offsets]))
     probe = s.select(
         F.col("cube").alias("cube_a"),
         F.col("latitude").alias("lat_a"),
         F.col("longitude").alias("lon_a"),
+        "ux",
+        "uy",
+        "uz",
         "cx",
         "cy",
         "cz",
         off.alias("o"),
-    ).select(
+    )
+
+    def gap(u, c, o):
+        lo = F.col(c) + F.col("o")[o]
+        return F.greatest(F.lit(0.0), lo - F.col(u), F.col(u) - (lo + F.lit(1)))
+
+    # Chord length never exceeds arc length: a probe whose straight-line distance
+    # to the neighbour cube's box is beyond the link distance cannot link, so it
+    # is dropped before any pair is formed.
+    box_dist2 = sum(gap(u, c, i) * gap(u, c, i) for i, (u, c) in enumerate([("ux", "cx"), ("uy", "cy"), ("uz", "cz")]))
+    probe = probe.filter(box_dist2 <= F.lit(link_u * link_u)).select(
         "cube_a",
         "lat_a",
         "lon_a",

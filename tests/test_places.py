@@ -113,3 +113,27 @@ def test_co_location_components(spark, sf001):
     want = sorted((n, comp[n], size[comp[n]]) for n in nodes)
     got = sorted(tuple(r) for r in P.co_location_components(spark, sf001).collect())
     assert got == want
+
+
+def test_place_clusters_dense_random(spark):
+    import datetime as dt
+    import random
+
+    # Made-up stays: 300 points scattered within a few hundred metres of three centres.
+    rnd = random.Random(5)
+    centres = [(39.90, 116.40), (39.905, 116.41), (40.2, 116.0)]
+    rows = []
+    for i in range(300):
+        la, lo = centres[i % 3]
+        rows.append((i + 1, dt.datetime(2008, 1, 1) + dt.timedelta(minutes=i), la + rnd.uniform(-0.002, 0.002), lo + rnd.uniform(-0.002, 0.002), 3))
+    stays = spark.createDataFrame([(a, t, t, la, lo, n) for a, t, la, lo, n in rows], ST.STAY_SCHEMA)
+    keys = [(a, t) for a, t, _, _, _ in rows]
+    loc = {(a, t): (la, lo) for a, t, la, lo, _ in rows}
+    edges = [(a, b) for i, a in enumerate(keys) for b in keys[i + 1 :] if hav_m(loc[a], loc[b]) <= 100.0]
+    comp = union_find(keys, edges)
+    size = {}
+    for c in comp.values():
+        size[c] = size.get(c, 0) + 1
+    want = sorted((k[0], k[1], comp[k][0], comp[k][1], size[comp[k]]) for k in keys)
+    got = sorted(tuple(r) for r in ST.place_clusters(stays).collect())
+    assert got == want
