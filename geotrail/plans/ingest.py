@@ -75,6 +75,24 @@ def refresh_users(spark: SparkSession, table_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+REFRESH_USERS_SQL = r"""
+WITH cur AS (SELECT path, arg_max(body, (modified_at, body)) AS body FROM id_lists GROUP BY path),
+lines AS (
+  SELECT unnest(regexp_split_to_array(regexp_replace(body, '(\r\n|\r|\n)$', ''), '\r\n|\r|\n')) AS x FROM cur
+),
+listed AS (
+  SELECT DISTINCT trim(x, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) AS id FROM lines
+),
+gen AS (SELECT lpad(CAST(i AS VARCHAR), 3, '0') AS id FROM range(182) t(i)),
+base AS (
+  SELECT id, has_label FROM users
+  UNION ALL SELECT id, false FROM gen WHERE id NOT IN (SELECT id FROM users)
+)
+SELECT b.id, CASE WHEN l.id IS NOT NULL THEN true ELSE b.has_label END AS has_label
+FROM base b LEFT JOIN (SELECT id FROM listed WHERE id <> '') l ON l.id = b.id
+"""
+
+
 def current_files(spark: SparkSession, table_dir: str) -> DataFrame:
     """The latest version of each landed path, with its landing history."""
     traj, labels, ids, _ = _landing(spark, table_dir)
