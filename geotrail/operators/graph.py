@@ -1,12 +1,11 @@
 """Connected components of an undirected graph given as an edge DataFrame.
 
-Min-label propagation: every node starts labelled with itself and
-repeatedly takes the smallest label among itself and its neighbours, until
-no label changes. Each round is one join and one aggregation, so the work
-is spread over the cluster; lineage is cut every few rounds in the reliable
-checkpoint folder so a long chain of rounds never has to be recomputed
-after an executor loss. The number of rounds is bounded by the graph's
-diameter.
+Star contraction: in turn, every node hangs its larger neighbours on its
+smallest one (large star), then its smaller neighbours on the smallest of them
+(small star). Distances shrink by a constant factor each time, so even a long
+chain converges in a logarithmic number of rounds, and the edge table never
+grows. Every round is an aggregation and a join, and is written to the
+reliable checkpoint folder, so a lost executor costs one round at most.
 """
 
 from __future__ import annotations
@@ -17,31 +16,46 @@ from pyspark.sql import functions as F
 from geotrail.session import cut_lineage
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", checkpoint_every: int = 4) -> DataFrame:
+def _hang(edges: DataFrame, larger: bool) -> DataFrame:
+    """One large-star (`larger`) or small-star step over edges (a, b) with a > b."""
+    seen = edges
+    if larger:
+        seen = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    low = seen.groupBy("a").agg(F.min("b").alias("low")).withColumn("low", F.least("a", "low"))
+    joined = seen.join(low, "a")
+    if larger:
+        out = joined.filter(F.col("b") > F.col("a")).select(F.col("b").alias("a"), F.col("low").alias("b"))
+    else:
+        out = joined.filter(F.col("b") != F.col("low")).select(F.col("b").alias("a"), F.col("low").alias("b"))
+        out = out.unionByName(low.select("a", F.col("low").alias("b")))
+    return out.filter(F.col("a") != F.col("b")).distinct()
+
+
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """(node, component) where component is the smallest node id in the node's component.
 
-    Node ids may be of any orderable type. Nodes appear only through edges.
+    Node ids may be of any orderable type. Nodes appear only through edges;
+    an edge with a null end is ignored, and a node linked only with itself is
+    its own component.
     """
     e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).filter(
         F.col("a").isNotNull() & F.col("b").isNotNull()
     )
-    both = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    both = cut_lineage(both)
-    labels = both.select(F.col("a").alias("node")).distinct().withColumn("label", F.col("node"))
-    labels = cut_lineage(labels)
-    rounds = 0
+    alone = e.filter(F.col("a") == F.col("b")).select("a", "b")
+    stars = cut_lineage(
+        e.filter(F.col("a") != F.col("b")).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    )
+    mark = None
     while True:
-        rounds += 1
-        offers = both.join(labels.withColumnRenamed("node", "b"), "b").select(
-            F.col("a").alias("node"), F.col("label").alias("offer")
-        )
-        new = (
-            labels.join(offers.groupBy("node").agg(F.min("offer").alias("offer")), "node", "left")
-            .select("node", F.least("label", F.coalesce("offer", "label")).alias("label"), F.col("label").alias("old"))
-        )
-        new = cut_lineage(new) if rounds % checkpoint_every == 0 else new.persist()
-        changed = new.filter(F.col("label") != F.col("old")).limit(1).count()
-        labels = new.select("node", "label")
-        if not changed:
+        stars = cut_lineage(_hang(_hang(stars, larger=True), larger=False))
+        new = stars.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if new == mark:
             break
-    return labels.withColumnRenamed("label", "component")
+        mark = new
+    roots = stars.select("b").distinct().select(F.col("b").alias("a"), "b")
+    return (
+        stars.unionByName(roots)
+        .unionByName(alone)
+        .groupBy(F.col("a").alias("node"))
+        .agg(F.min("b").alias("component"))
+    )
