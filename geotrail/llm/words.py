@@ -151,6 +151,25 @@ def split_words(texts: Texts, lower: bool = True) -> Words:
     return Words(np.concatenate(hashes), start, np.concatenate(ends), np.searchsorted(start, offsets))
 
 
+def prefix_hashes(texts: Texts, words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every beginning of every word, byte by byte, and where each word's begin."""
+    length = words.ends - words.starts
+    starts = np.concatenate(([0], np.cumsum(length)))
+    out = np.empty(starts[-1], np.uint64)
+    done = 0
+    while done < len(length):
+        # words in blocks, so that the tables of powers stay small
+        stop = max(done + 1, int(np.searchsorted(starts, starts[done] + BLOCK_BYTES, "right")) - 1)
+        size, at = length[done:stop], starts[done:stop] - starts[done]
+        place = np.arange(size.sum()) - np.repeat(at, size)
+        letters = _LETTER[LOWER[texts.data[np.repeat(words.starts[done:stop], size) + place]]]
+        up, down = _power_tables(len(letters))
+        total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(letters * up[: len(letters)])))
+        out[starts[done] : starts[stop]] = mix((total[1:] - np.repeat(total[at], size)) * np.repeat(down[at], size))
+        done = stop
+    return out, starts
+
+
 def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     """(hash, text) of every run of `size` words; a text with fewer words gives its whole sequence as one."""
     n = len(words.hashes)
