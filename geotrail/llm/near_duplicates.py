@@ -8,8 +8,8 @@ confirm every link.
 Large groups never meet in one task and never expand into all pairs: documents
 with equal sets collapse into one class first, a class is compared with the
 smallest class of each bucket it is in, and classes that are connected already
-are not compared again. Only classes of a bucket that are still apart are then
-compared with each other.
+are not compared again. Classes of a bucket that are still apart are compared
+only if they share enough of what sets them apart from that smallest class.
 """
 
 from __future__ import annotations
@@ -157,21 +157,8 @@ def near_duplicates(
     links = cut_lineage(links.unionByName(confirm(_apart(stars.join(best, ["a", "b"], "left_anti"), groups), sets, percent)))
     groups = cut_lineage(connected_components(links, "a", "b"))
 
-    # what is still apart within a bucket
-    placed = buckets.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    mixed = placed.groupBy("band", "key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low <> high")
-    open_ = placed.join(mixed.select("band", "key"), ["band", "key"])
-    left = open_.select("band", "key", F.col("node").alias("a"), F.col("n_shingles").alias("n"), F.col("component").alias("ca"))
-    right = open_.select("band", "key", F.col("node").alias("b"), F.col("n_shingles").alias("m"), F.col("component").alias("cb"))
-    rest = (
-        left.join(right, ["band", "key"])
-        .filter(f"ca < cb AND 100 * least(n, m) >= {percent} * greatest(n, m)")
-        .select("a", "b")
-        .distinct()
-        .join(stars.select("a", "b"), ["a", "b"], "left_anti")
-        .join(stars.select(F.col("b").alias("a"), F.col("a").alias("b")), ["a", "b"], "left_anti")
-    )
-    links = cut_lineage(links.unionByName(confirm(rest, sets, percent)))
+    # links between classes of one bucket that no head connects
+    links = cut_lineage(links.unionByName(confirm(_open_pairs(stars, groups, sets, percent), sets, percent)))
     groups = connected_components(links, "a", "b")
 
     class_group = classes.join(groups, "node", "left").select(
@@ -185,6 +172,77 @@ def near_duplicates(
     )
 
 
+def _differences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        found, sizes = [], []
+        for left, right in zip(batch.column("left_items"), batch.column("right_items")):
+            a, b = (x.values.to_numpy(zero_copy_only=False) for x in (left, right))
+            found.append(np.setxor1d(a, b, assume_unique=True))
+            sizes.append(len(a))
+        bounds = np.concatenate(([0], np.cumsum([len(x) for x in found], dtype=np.int64)))
+        values = np.concatenate([*found, np.zeros(0, np.int64)])
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("a"), batch.column("b"), pa.array(sizes, pa.int64()), lists(values, bounds, pa.int64())],
+            ["a", "b", "size", "edits"],
+        )
+
+
+def _open_pairs(stars: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of classes with a common head that may be similar though they are in different groups.
+
+    The edits of a class are the shingles in which it differs from its head. Two similar
+    classes differ in few shingles, and they differ from each other just where their edits
+    differ; so when the head isn't similar to one of them, they must share many edits. Ordered
+    from rare to frequent, the first few edits of both then have one in common, which makes a
+    join key. No pair is lost, and a large group of copies doesn't expand into all pairs.
+    """
+    named = groups.select(F.col("node").alias("b"), F.col("component").alias("cb"))
+    placed = (
+        stars.select("a", "b")
+        .join(groups.select(F.col("node").alias("a"), F.col("component").alias("ca")), "a", "left")
+        .join(named, "b", "left")
+        .select("a", "b", F.coalesce("ca", "a").alias("group"), (F.coalesce("ca", "a") != F.coalesce("cb", "b")).alias("outside"))
+    )
+    # a head matters when one of its classes is outside its group and has company
+    mixed = placed.groupBy("b").agg(F.max("outside").alias("any"), F.count("*").alias("n")).filter("any AND n > 1")
+    placed = cut_lineage(placed.join(mixed.select("b"), "b"))
+    edits = cut_lineage(
+        placed.select("a", "b")
+        .join(sets.select(F.col("node").alias("a"), F.col("items").alias("left_items")), "a")
+        .join(sets.select(F.col("node").alias("b"), F.col("items").alias("right_items")), "b")
+        .select("a", "b", "left_items", "right_items")
+        .mapInArrow(_differences, "a long, b long, size long, edits array<long>")
+    )
+    each = edits.select("a", "b", F.explode("edits").alias("edit"))
+    often = each.groupBy("b", "edit").agg(F.count("*").alias("times")).filter("times > 1")
+    ranked = (
+        each.join(often, ["b", "edit"])
+        .groupBy("a", "b")
+        .agg(F.sort_array(F.collect_list(F.struct("times", "edit"))).alias("shared"))
+        .join(edits.select("a", "b", "size", F.size("edits").alias("n")), ["a", "b"])
+        .join(placed, ["a", "b"])
+    )
+    # edits that no other class has come first in the order; they are counted but can't match
+    allowed = (100 - percent) / (100 + percent)
+    entries = cut_lineage(
+        ranked.select("a", "b", "group", "outside", "size", "n", (F.col("n") - F.size("shared")).alias("own"), F.posexplode("shared").alias("at", "item"))
+        .select("a", "b", "group", "outside", "size", "n", (F.col("own") + F.col("at")).alias("rank"), F.col("item.edit").alias("edit"))
+        # the first edits that matter for any partner: see the bound below
+        .filter(F.col("rank") <= F.col("size") * (allowed * (1 + 100 / percent)))
+    )
+    x, y = entries.alias("x"), entries.filter("outside").alias("y")
+    shared = (F.col("x.n") + F.col("y.n") - allowed * (F.col("x.size") + F.col("y.size"))) / 2
+    return (
+        x.join(y, (F.col("x.b") == F.col("y.b")) & (F.col("x.edit") == F.col("y.edit"))
+            & (F.col("x.group") != F.col("y.group"))
+            & (~F.col("x.outside") | (F.col("x.a") < F.col("y.a")))
+            & (F.col("x.rank") <= F.col("x.n") - shared + 1e-6)
+            & (F.col("y.rank") <= F.col("y.n") - shared + 1e-6))
+        .select(F.least("x.a", "y.a").alias("a"), F.greatest("x.a", "y.a").alias("b"))
+        .distinct()
+    )
+
+
 def _apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
     """The pairs whose ends are in different groups."""
     a = groups.select(F.col("node").alias("a"), F.col("component").alias("ca"))
