@@ -19,6 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -163,29 +164,28 @@ def fit_on(labelled: DataFrame, sample_bytes: int = SAMPLE_BYTES) -> Model:
         .toPandas()
         .sort_values(["order", "toxic"])
     )
-    return fit(sample["text"].tolist(), sample["toxic"].to_numpy(bool))
+    return fit([t.lower() for t in sample["text"]], sample["toxic"].to_numpy(bool))
 
 
 def _score(model: Model):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         saver = Saver(model.ordinary, model.toxic) if model.toxic else None
         for batch, texts in chunks(batches, "text"):
-            features = saver.features(texts) if saver else np.zeros((len(texts), FEATURES))
+            features = saver.features(texts_of(pc.utf8_lower(batch.column("text")))) if saver else np.zeros((len(texts), FEATURES))
             score = 1 / (1 + np.exp(-(features @ model.weights[:-1] + model.weights[-1])))
-            kept = [c for c in batch.schema.names if c != "text"]
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(score)], [*kept, "score"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(score)], [*batch.schema.names, "score"])
 
     return run
 
 
 def score_toxicity(documents: DataFrame, model: Model) -> DataFrame:
-    """(row, score) for every row of `documents`, which has a text and any `row` struct to carry along.
+    """(row, text, score) for every row of `documents`, which has a text and any `row` struct to carry along.
 
     The score, from 0 to 1, depends on the text only. A null or empty text saves no bytes, so
     it gets the lowest score of the curve.
     """
     rows = documents.select("row", F.col("text").cast("string").alias("text"))
-    schema = f"row {rows.schema['row'].dataType.simpleString()}, score double"
+    schema = f"row {rows.schema['row'].dataType.simpleString()}, text string, score double"
     return rows.mapInArrow(_score(model), schema)
 
 

@@ -21,6 +21,9 @@ _STEP = 0x9E3779B97F4A7C15 | 5  # odd, so it has an inverse modulo 2^64
 
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
+# white space and ASCII punctuation
+PUNCTUATED = SPACE.copy()
+PUNCTUATED[[b for b in range(33, 127) if not chr(b).isalnum()]] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
@@ -102,8 +105,8 @@ def chunks(batches: Iterator[pa.RecordBatch], column: str, limit: int = CHUNK_BY
             row = stop
 
 
-def split_words(texts: Texts, lower: bool = True) -> Words:
-    """Find and hash the words of all texts."""
+def split_words(texts: Texts, lower: bool = True, gaps_at: np.ndarray = SPACE) -> Words:
+    """Find and hash the words of all texts; `gaps_at` flags the bytes that separate words."""
     data, offsets = texts.data, texts.offsets
     begins = np.unique(offsets[:-1][offsets[:-1] < len(data)])
     hashes, starts, ends = [], [], []
@@ -111,15 +114,15 @@ def split_words(texts: Texts, lower: bool = True) -> Words:
     while at < len(data):
         stop = min(len(data), at + BLOCK_BYTES)
         if stop < len(data):
-            # a block ends behind white space or at a text's end, never inside a word
-            gaps = np.flatnonzero(SPACE[data[at:stop]])
+            # a block ends behind a gap or at a text's end, never inside a word
+            gaps = np.flatnonzero(gaps_at[data[at:stop]])
             cut = begins[np.searchsorted(begins, stop, "right") - 1]
             stop = max(at + int(gaps[-1]) + 1 if len(gaps) else 0, int(cut))
             while stop <= at:
                 ahead = at + BLOCK_BYTES
                 stop = 0
                 while ahead < len(data) and not stop:
-                    more = np.flatnonzero(SPACE[data[ahead : ahead + BLOCK_BYTES]])
+                    more = np.flatnonzero(gaps_at[data[ahead : ahead + BLOCK_BYTES]])
                     after = np.searchsorted(begins, ahead)
                     ends_at = int(begins[after]) if after < len(begins) else len(data)
                     if len(more):
@@ -129,7 +132,7 @@ def split_words(texts: Texts, lower: bool = True) -> Words:
                     ahead += BLOCK_BYTES
                 stop = stop or len(data)
         part = data[at:stop]
-        letter = ~SPACE[part]
+        letter = ~gaps_at[part]
         edge = np.zeros(len(part) + 1, bool)
         edge[0] = edge[-1] = True
         edge[begins[np.searchsorted(begins, at) : np.searchsorted(begins, stop)] - at] = True
