@@ -4,9 +4,9 @@ For every line, HyperLogLog sketches count the sites it is on; sketches of
 partitions merge by aggregation. Lines close to the threshold get an exact count.
 
 Copies of whole documents also repeat their lines on many sites, but that is no
-boilerplate: near-duplicate detection deals with them. So each document carries
-the smallest hash of its shingles, which copies share, and a line must occur in
-documents that differ from each other.
+boilerplate: near-duplicate detection deals with them. So each line carries the
+smallest hash among the shingles of its document's other lines, which copies share,
+and a line must occur in documents that differ from each other.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geotrail.llm.words import Texts, chunks, mix, shingles, split_words, texts_of
+from geotrail.llm.words import Texts, Words, chunks, mix, shingles_at, split_words, texts_of
 from geotrail.session import cut_lineage
 
 MIN_SITES = 3
@@ -27,7 +27,7 @@ MIN_DIFFERENT_PERCENT = 50
 SKETCH_BITS = 12
 
 
-def line_hashes(texts: Texts, words=None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def line_hashes(texts: Texts, words: Words | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """(hash, text, number in its text, words) of every line with a word.
 
     Case and the amount of white space make no difference.
@@ -46,25 +46,45 @@ def line_hashes(texts: Texts, words=None) -> tuple[np.ndarray, np.ndarray, np.nd
     return hashes, owner[begins], line[begins] - np.searchsorted(ends, texts.offsets[owner[begins]]), size
 
 
+def _surroundings(words: Words, owner: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """For each line, the smallest shingle hash of the other lines of its text; 0 if it is the only one."""
+    low = np.full(len(size), np.iinfo(np.uint64).max, np.uint64)
+    hashes, first = shingles_at(words, 5)
+    line = np.repeat(np.arange(len(size)), size)[first]
+    if len(line):
+        begins = np.flatnonzero(np.concatenate(([True], line[1:] != line[:-1])))
+        low[line[begins]] = np.minimum.reduceat(hashes, begins)
+    order = np.lexsort((low, owner))
+    texts, begins = np.unique(owner[order], return_index=True)
+    second = np.minimum(begins + 1, len(order) - 1)
+    best, next_ = low[order[begins]], np.where(owner[order[second]] == texts, low[order[second]], np.uint64(0))
+    alone = np.diff(np.append(begins, len(order))) == 1
+    next_[alone] = 0
+    at = np.searchsorted(texts, owner)
+    out = best[at]
+    out[order[begins]] = next_
+    return out
+
+
 def _lines(min_words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in chunks(batches, "text"):
             words = split_words(texts)
             hashes, owner, _, size = line_hashes(texts, words)
-            sketch = np.zeros(len(texts), np.uint64)
-            parts, of = shingles(words, 5)
-            if len(parts):
-                begins = np.flatnonzero(np.concatenate(([True], of[1:] != of[:-1])))
-                sketch[of[begins]] = np.minimum.reduceat(parts, begins)
+            around = _surroundings(words, owner, size)
+            # each line once a text
             long_ = np.flatnonzero(size >= min_words)
-            pairs = np.unique(np.stack((owner[long_].astype(np.uint64), hashes[long_])), axis=1)
-            which = pa.array(pairs[0].astype(np.int64))
+            order = long_[np.lexsort((hashes[long_], owner[long_]))]
+            new = np.ones(len(order), bool)
+            new[1:] = (hashes[order][1:] != hashes[order][:-1]) | (owner[order][1:] != owner[order][:-1])
+            order = order[new]
+            which = pa.array(owner[order])
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array(pairs[1].view(np.int64)),
+                    pa.array(hashes[order].view(np.int64)),
                     batch.column("site").take(which),
                     batch.column("key").take(which),
-                    pa.array(sketch.view(np.int64)).take(which),
+                    pa.array(around[order].view(np.int64)),
                 ],
                 ["line", "site", "key", "sketch"],
             )

@@ -187,7 +187,7 @@ def fit(texts: DataFrame, counts: DataFrame, clustered_words: int = CLUSTERED_WO
 
     def least(limit: int) -> int:
         fits = often[often["words"].cumsum() <= limit]
-        return int(fits["n"].min()) if len(fits) else int(often["n"].max() + 1)
+        return int(fits["n"].min()) if len(fits) else int(often["n"].max() + 1) if len(often) else 1
 
     once, twice = (int(often.loc[often["n"] == k, "words"].sum()) for k in (1, 2))
     discount = min(0.95, max(0.1, once / (once + 2 * twice))) if once else 0.5

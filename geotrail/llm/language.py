@@ -93,7 +93,7 @@ def fit_language_model(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGU
     languages = sorted(sizes)
     code = codewords(len(languages))
     if not languages:
-        return languages, code, np.zeros((2 * BUCKETS, 0), np.float32)
+        return languages, code, np.zeros((2 * BUCKETS, code.shape[1]), np.float32)
     share = F.create_map(*(F.lit(x) for name in languages for x in (name, min(1.0, per_language / sizes[name]))))
     sample = rows.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.lit(1_000_000) * share[F.col("lang")])
     parts = (

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 SAMPLE_PAGES = 20_000
 MAX_KEYS = 5_000
 TAG_COST = 0.2
-FURNITURE_COST = 5.0
+FURNITURE_COST = 0.5
 OUTSIDE = -2.0
 
 # elements whose content is not text

@@ -175,6 +175,12 @@ def prefix_hashes(texts: Texts, words: Words) -> tuple[np.ndarray, np.ndarray]:
 
 def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     """(hash, text) of every run of `size` words; a text with fewer words gives its whole sequence as one."""
+    hashes, first = shingles_at(words, size)
+    return hashes, words.owner()[first]
+
+
+def shingles_at(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """(hash, number of its first word) of every shingle, in order."""
     n = len(words.hashes)
     counts, owner = words.counts, words.owner()
     run = np.zeros(n, np.uint64)
@@ -183,11 +189,11 @@ def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
         run *= np.uint64(0xD6E8FEB86659FD93)
         inside = left > k
         shifted = np.zeros(n, np.uint64)
-        shifted[: n - k] = words.hashes[k:]
+        shifted[: max(0, n - k)] = words.hashes[k:]
         run += np.where(inside, shifted, np.uint64(k + 1))
     first = np.arange(n) == words.first[:-1][owner] if n else np.zeros(0, bool)
     wanted = (left >= size) | (first & (counts[owner] < size))
-    return mix(run[wanted]), owner[wanted]
+    return mix(run[wanted]), np.flatnonzero(wanted)
 
 
 def distinct_per_text(hashes: np.ndarray, owner: np.ndarray, texts: int) -> tuple[np.ndarray, np.ndarray]:
