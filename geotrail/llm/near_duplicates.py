@@ -147,18 +147,15 @@ def near_duplicates(
         .mapInArrow(_full_sets(shingle_words), "node long, items array<long>")
     )
 
-    # first each class with the head it shares most bands with, then with its other heads
-    stars = cut_lineage(
-        buckets.filter("node <> head").groupBy(F.col("node").alias("a"), F.col("head").alias("b")).agg(F.count("*").alias("shared"))
-    )
-    best = stars.groupBy("a").agg(F.max_by("b", F.struct("shared", -F.col("b"))).alias("b"))
-    links = cut_lineage(confirm(best, sets, percent))
-    groups = cut_lineage(connected_components(links, "a", "b"))
-    links = cut_lineage(links.unionByName(confirm(_apart(stars.join(best, ["a", "b"], "left_anti"), groups), sets, percent)))
+    # each class with the heads of its buckets: similar ones are linked
+    stars = buckets.filter("node <> head").select(F.col("node").alias("a"), F.col("head").alias("b")).distinct()
+    edits = cut_lineage(_edits(stars, sets))
+    union = F.col("size") + F.col("head_size") + F.size("edits")
+    links = edits.filter(100 * (union - 2 * F.size("edits")) >= percent * union).select("a", "b")
     groups = cut_lineage(connected_components(links, "a", "b"))
 
     # links between classes of one bucket that no head connects
-    links = cut_lineage(links.unionByName(confirm(_open_pairs(stars, groups, sets, percent), sets, percent)))
+    links = cut_lineage(links.unionByName(confirm(_open_pairs(edits, groups, percent), sets, percent)))
     groups = connected_components(links, "a", "b")
 
     class_group = classes.join(groups, "node", "left").select(
@@ -174,20 +171,31 @@ def near_duplicates(
 
 def _differences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found, sizes = [], []
+        found, sizes, heads = [], [], []
         for left, right in zip(batch.column("left_items"), batch.column("right_items")):
             a, b = (x.values.to_numpy(zero_copy_only=False) for x in (left, right))
             found.append(np.setxor1d(a, b, assume_unique=True))
             sizes.append(len(a))
+            heads.append(len(b))
         bounds = np.concatenate(([0], np.cumsum([len(x) for x in found], dtype=np.int64)))
         values = np.concatenate([*found, np.zeros(0, np.int64)])
         yield pa.RecordBatch.from_arrays(
-            [batch.column("a"), batch.column("b"), pa.array(sizes, pa.int64()), lists(values, bounds, pa.int64())],
-            ["a", "b", "size", "edits"],
+            [batch.column("a"), batch.column("b"), pa.array(sizes, pa.int64()), pa.array(heads, pa.int64()), lists(values, bounds, pa.int64())],
+            ["a", "b", "size", "head_size", "edits"],
         )
 
 
-def _open_pairs(stars: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _edits(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """(a, b, size, head_size, edits) for pairs (a, b): set sizes and the shingles that only one of them has."""
+    return (
+        pairs.join(sets.select(F.col("node").alias("a"), F.col("items").alias("left_items")), "a")
+        .join(sets.select(F.col("node").alias("b"), F.col("items").alias("right_items")), "b")
+        .select("a", "b", "left_items", "right_items")
+        .mapInArrow(_differences, "a long, b long, size long, head_size long, edits array<long>")
+    )
+
+
+def _open_pairs(edits: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Pairs of classes with a common head that may be similar though they are in different groups.
 
     The edits of a class are the shingles in which it differs from its head. Two similar
@@ -198,7 +206,7 @@ def _open_pairs(stars: DataFrame, groups: DataFrame, sets: DataFrame, percent: i
     """
     named = groups.select(F.col("node").alias("b"), F.col("component").alias("cb"))
     placed = (
-        stars.select("a", "b")
+        edits.select("a", "b")
         .join(groups.select(F.col("node").alias("a"), F.col("component").alias("ca")), "a", "left")
         .join(named, "b", "left")
         .select("a", "b", F.coalesce("ca", "a").alias("group"), (F.coalesce("ca", "a") != F.coalesce("cb", "b")).alias("outside"))
@@ -206,13 +214,7 @@ def _open_pairs(stars: DataFrame, groups: DataFrame, sets: DataFrame, percent: i
     # a head matters when one of its classes is outside its group and has company
     mixed = placed.groupBy("b").agg(F.max("outside").alias("any"), F.count("*").alias("n")).filter("any AND n > 1")
     placed = cut_lineage(placed.join(mixed.select("b"), "b"))
-    edits = cut_lineage(
-        placed.select("a", "b")
-        .join(sets.select(F.col("node").alias("a"), F.col("items").alias("left_items")), "a")
-        .join(sets.select(F.col("node").alias("b"), F.col("items").alias("right_items")), "b")
-        .select("a", "b", "left_items", "right_items")
-        .mapInArrow(_differences, "a long, b long, size long, edits array<long>")
-    )
+    edits = edits.join(placed.select("a", "b"), ["a", "b"])
     each = edits.select("a", "b", F.explode("edits").alias("edit"))
     often = each.groupBy("b", "edit").agg(F.count("*").alias("times")).filter("times > 1")
     ranked = (
@@ -243,17 +245,6 @@ def _open_pairs(stars: DataFrame, groups: DataFrame, sets: DataFrame, percent: i
     )
 
 
-def _apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
-    """The pairs whose ends are in different groups."""
-    a = groups.select(F.col("node").alias("a"), F.col("component").alias("ca"))
-    b = groups.select(F.col("node").alias("b"), F.col("component").alias("cb"))
-    return (
-        pairs.join(a, "a", "left").join(b, "b", "left")
-        .filter(F.coalesce("ca", "a") != F.coalesce("cb", "b"))
-        .select("a", "b")
-    )
-
-
 def near_duplicate_groups(spark, table_dir: str) -> DataFrame:
     """Groups of near-duplicate documents on four-word shingles, one row per document."""
     return near_duplicates(spark.read.parquet(f"{table_dir}/documents.parquet"), shingle_words=4)
