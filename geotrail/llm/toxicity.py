@@ -13,7 +13,7 @@ have nothing in common, so even one short word shows in the compressed length.
 
 from __future__ import annotations
 
-from collections import Counter
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from geotrail.llm.words import Texts, chunks, distinct_per_text, prefix_hashes, shingles, split_words, texts_of
 
-SAMPLE_BYTES = 24_000_000
+SAMPLE_BYTES = 12_000_000
 LONGEST_SAMPLE_TEXT = 200_000
 WINDOW_WORDS = 32
 ORDINARY_BYTES = 32_768
@@ -77,31 +77,52 @@ class Saver:
         return out
 
 
-def _telling_words(texts: Texts, toxic: np.ndarray) -> list[bytes]:
-    """Coded beginnings of words that toxic texts have far more often, most telling first."""
+def _beginnings(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(hash, text, last byte, first byte) of every word beginning of four bytes or more, as places in the codes."""
     words = split_words(texts)
     codes, starts = prefix_hashes(texts, words)
     length = np.diff(starts)
-    owner = np.repeat(words.owner(), length)
     place = np.arange(len(codes)) - np.repeat(starts[:-1], length)
     at = np.flatnonzero(place >= 3)
-    pairs = np.unique(np.stack((codes[at], owner[at].astype(np.uint64))), axis=1)
-    beginnings, index = np.unique(pairs[0], return_inverse=True)
-    is_toxic = toxic[pairs[1].astype(np.int64)]
-    yes = np.bincount(index[is_toxic], minlength=len(beginnings))
-    no = np.bincount(index[~is_toxic], minlength=len(beginnings))
-    expected = (no + 0.5) * toxic.sum() / max(1, (~toxic).sum())
+    return codes, np.repeat(words.owner(), length)[at], at, at - place[at]
+
+
+def _telling_words(parts: list[tuple[Texts, np.ndarray]]) -> list[bytes]:
+    """Coded beginnings of words that toxic texts have far more often, most telling first."""
+    found = []
+    for texts, toxic in parts:
+        codes, owner, at, _ = _beginnings(texts)
+        hashes, bounds = distinct_per_text(codes[at], owner, len(texts))
+        label = np.repeat(toxic, np.diff(bounds))
+        found.append(_tally(hashes, label))
+    hashes = np.concatenate([f[0] for f in found])
+    order = np.argsort(hashes)
+    hashes = hashes[order]
+    begins = np.flatnonzero(np.concatenate(([True], hashes[1:] != hashes[:-1])))
+    yes, no = (np.add.reduceat(np.concatenate([f[k] for f in found])[order], begins) for k in (1, 2))
+    hashes = hashes[begins]
+    n_toxic = sum(int(t.sum()) for _, t in parts)
+    n_plain = sum(len(t) for _, t in parts) - n_toxic
+    expected = (no + 0.5) * n_toxic / max(1, n_plain)
     telling = (yes >= 3) & (yes >= 3 * expected) & (yes - expected >= 6.5 * np.sqrt(expected + 0.25))
-    weight = dict(zip(beginnings[telling].tolist(), (yes * np.log(yes / expected + 1e-9))[telling].tolist()))
-    found, best = {}, Counter()
-    hits = at[np.isin(codes[at], beginnings[telling])]
-    short = (codes >> np.uint64(48)).astype(np.uint16)
-    for k in hits.tolist():
-        code = int(codes[k])
-        if code not in found:
-            found[code] = short[k - place[k] : k + 1].tobytes()
-            best[code] = weight[code] * np.sqrt(len(found[code]))  # of equally frequent beginnings, the longest
-    return [found[code] for code, _ in best.most_common()]
+    weight = dict(zip(hashes[telling].tolist(), (yes * np.log(yes / expected + 1e-9))[telling].tolist()))
+    best: dict[bytes, float] = {}
+    for texts, _ in parts:
+        codes, _, last, first = _beginnings(texts)
+        hits = np.flatnonzero(np.isin(codes[last], hashes[telling]))
+        short = (codes >> np.uint64(48)).astype(np.uint16)
+        for k in hits[np.unique(codes[last[hits]], return_index=True)[1]].tolist():
+            word = short[first[k] : last[k] + 1].tobytes()
+            # of equally frequent beginnings, the longest
+            best[word] = weight[int(codes[last[k]])] * np.sqrt(len(word))
+    return sorted(best, key=lambda word: (-best[word], word))
+
+
+def _tally(hashes: np.ndarray, label: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(hash, how often with the label, how often without)."""
+    names, index = np.unique(hashes, return_inverse=True)
+    yes = np.bincount(index[label], minlength=len(names))
+    return names, yes, np.bincount(index, minlength=len(names)) - yes
 
 
 def _logistic(x: np.ndarray, y: np.ndarray, rounds: int = 30) -> np.ndarray:
@@ -115,56 +136,81 @@ def _logistic(x: np.ndarray, y: np.ndarray, rounds: int = 30) -> np.ndarray:
     return w
 
 
-def fit(texts: list[str], toxic: np.ndarray) -> Model:
-    """Train the dictionaries on one half of the texts and the calibration on the other.
+def _parts(texts: list[str], labels: np.ndarray) -> Iterator[tuple[Texts, np.ndarray]]:
+    """The texts with their labels, 200 at a time."""
+    for k in range(0, len(texts), 200):
+        yield texts_of(pa.array(texts[k : k + 200], pa.string())), labels[k : k + 200]
 
-    Of near copies, which share their smallest shingle, one is used: words that only
-    copies share would otherwise look telling.
-    """
-    values, bounds = distinct_per_text(*shingles(split_words(texts_of(pa.array(texts, pa.string()))), 5), len(texts))
-    _, firsts = np.unique(np.where(np.diff(bounds) > 0, np.append(values, 0)[bounds[:-1]], 0), return_index=True)
-    texts, toxic = [texts[k] for k in np.sort(firsts)], toxic[np.sort(firsts)]
-    half = np.arange(len(texts)) % 2 == 0
-    if toxic.sum() < 10 or (~toxic).sum() < 10:
-        share = (toxic.sum() + 0.5) / (len(toxic) + 1)
-        return Model(b"", b"", np.array([*[0.0] * FEATURES, np.log(share / (1 - share)) if len(toxic) else -5.0]))
-    first = texts_of(pa.array([t for t, h in zip(texts, half) if h]))
-    plain = [b"".join(w) for k, _, w in coded_windows(first) if not toxic[half][k]]
+
+def train_dictionaries(texts: list[str], toxic: np.ndarray) -> tuple[bytes, bytes]:
+    """The dictionary of ordinary text and what toxic text adds to it."""
+    parts = list(_parts(texts, toxic))
+    plain = [b"".join(w) for part, label in parts for k, _, w in coded_windows(part) if not label[k]]
     try:
         ordinary = zstandard.train_dictionary(ORDINARY_BYTES, plain).as_bytes()
     except zstandard.ZstdError:  # too little text to train on: the text itself serves
         ordinary = b"".join(plain)[-ORDINARY_BYTES:]
     room, chosen = TOXIC_BYTES, []
-    for word in _telling_words(first, toxic[half]):
+    for word in _telling_words(parts):
         if len(word) <= room and not any(word in c or c in word for c in chosen):
             chosen.append(word)
             room -= len(word)
-    telling = b"".join(reversed(chosen))
-    second = [t for t, h in zip(texts, half) if not h]
-    features = Saver(ordinary, telling).features(texts_of(pa.array(second, pa.string())))
-    return Model(ordinary, telling, _logistic(features, toxic[~half].astype(float)))
+    return ordinary, b"".join(reversed(chosen))
+
+
+def fit(texts: list[str], toxic: np.ndarray) -> Model:
+    """Train the dictionaries on all texts, and the calibration on what dictionaries of one half save in the other.
+
+    Of near copies, which share their smallest shingle, one is used: words that only
+    copies share would otherwise look telling.
+    """
+    smallest = []
+    for part, _ in _parts(texts, toxic):
+        values, bounds = distinct_per_text(*shingles(split_words(part), 5), len(part))
+        smallest.append(np.where(np.diff(bounds) > 0, np.append(values, np.uint64(0))[bounds[:-1]], 0))
+    _, firsts = np.unique(np.concatenate([*smallest, np.zeros(0, np.uint64)]), return_index=True)
+    texts, toxic = [texts[k] for k in np.sort(firsts)], toxic[np.sort(firsts)]
+    if toxic.sum() < 10 or (~toxic).sum() < 10:
+        share = (toxic.sum() + 0.5) / (len(toxic) + 1)
+        return Model(b"", b"", np.array([*[0.0] * FEATURES, np.log(share / (1 - share)) if len(toxic) else -5.0]))
+    # halves with as many toxic texts each
+    half = np.empty(len(texts), bool)
+    for label in (True, False):
+        half[toxic == label] = np.arange((toxic == label).sum()) % 2 == 0
+    features = np.zeros((len(texts), FEATURES))
+    for side in (half, ~half):
+        saver = Saver(*train_dictionaries([t for t, h in zip(texts, side) if h], toxic[side]))
+        rest = [t for t, h in zip(texts, side) if not h]
+        features[~side] = np.concatenate([saver.features(part) for part, _ in _parts(rest, toxic[~side])])
+    return Model(*train_dictionaries(texts, toxic), _logistic(features, toxic.astype(float)))
 
 
 def fit_on(labelled: DataFrame, sample_bytes: int = SAMPLE_BYTES) -> Model:
     """Learn from text and toxic (0 or 1) of `labelled`.
 
-    Each class gives at most about `sample_bytes` of text, chosen by a hash of the text, or all
-    it has; texts over `LONGEST_SAMPLE_TEXT` characters are not used for learning.
+    At most about `sample_bytes` of text are read, chosen by a hash of the text, with toxic and
+    ordinary texts in their natural proportion; texts over `LONGEST_SAMPLE_TEXT` characters are not used for learning.
     """
     rows = labelled.select("text", F.col("toxic").cast("int").alias("toxic")).filter(
         F.col("toxic").isin(0, 1) & (F.length("text") > 0) & (F.length("text") <= LONGEST_SAMPLE_TEXT)
     )
-    size = {r["toxic"]: r["size"] for r in rows.groupBy("toxic").agg(F.sum(F.octet_length("text")).alias("size")).collect()}
-    share = F.lit(0.0)
-    for label, n in size.items():
-        share = F.when(F.col("toxic") == label, min(1.0, sample_bytes / n)).otherwise(share)
-    sample = (
-        rows.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
-        .withColumn("order", F.xxhash64("text", F.lit(1)))
-        .toPandas()
-        .sort_values(["order", "toxic"])
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 1
+    share = min(1.0, sample_bytes / size)
+    sample = rows.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
+    # the sample is small by its bound, so one task learns from it and the driver gets the model only
+    row = sample.repartition(1).mapInArrow(_fit_sample, "ordinary binary, toxic binary, weights array<double>").first()
+    return Model(bytes(row["ordinary"]), bytes(row["toxic"]), np.array(row["weights"]))
+
+
+def _fit_sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows = [(t.lower(), x) for batch in batches for t, x in zip(*(batch.column(c).to_pylist() for c in ("text", "toxic")))]
+    # an order that depends on the rows alone
+    rows.sort(key=lambda row: (zlib.crc32(row[0].encode()), row))
+    model = fit([t for t, _ in rows], np.array([x == 1 for _, x in rows], bool))
+    yield pa.RecordBatch.from_arrays(
+        [pa.array([model.ordinary], pa.binary()), pa.array([model.toxic], pa.binary()), pa.array([model.weights.tolist()], pa.list_(pa.float64()))],
+        ["ordinary", "toxic", "weights"],
     )
-    return fit([t.lower() for t in sample["text"]], sample["toxic"].to_numpy(bool))
 
 
 def _score(model: Model):
