@@ -187,7 +187,7 @@ def altitude_gain_per_activity(trackpoints: DataFrame) -> DataFrame:
     """
     valid = trackpoints.filter(
         F.col("altitude").isNotNull() & (F.col("altitude") > -777) & F.col("activity_id").isNotNull()
-    ).select("id", "activity_id", "altitude")
+    ).select("id", "activity_id", F.col("altitude").cast("bigint").alias("altitude"))
     w = Window.partitionBy("activity_id").orderBy("id")
     step = F.col("altitude") - F.lag("altitude").over(w)
     gains = valid.select("activity_id", F.when(step.isNotNull(), F.greatest(F.lit(0), step)).alias("gain"))

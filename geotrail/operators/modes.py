@@ -59,7 +59,7 @@ def movement_features(points: DataFrame, key: str = "activity_id") -> DataFrame:
         "latitude",
         "longitude",
         "date_time",
-        F.when((F.col("altitude").isNotNull()) & (F.col("altitude") > -777), F.col("altitude")).alias("alt"),
+        F.when((F.col("altitude").isNotNull()) & (F.col("altitude") > -777), F.col("altitude").cast("bigint")).alias("alt"),
         haversine_km(F.lag("latitude").over(w), F.lag("longitude").over(w), F.col("latitude"), F.col("longitude")).alias(
             "km"
         ),
@@ -67,7 +67,7 @@ def movement_features(points: DataFrame, key: str = "activity_id") -> DataFrame:
     )
     alt_prev = F.lag("alt").over(w)
     seg = seg.withColumn("alt_step", F.abs(F.col("alt") - alt_prev))
-    speed = F.when(F.col("dt") > 0, F.least(F.col("km") / (F.col("dt") / 3600.0), F.lit(500.0)))
+    speed = F.when(F.col("dt") > 0, F.col("km") / (F.col("dt") / 3600.0))
     seg = seg.withColumn("kmh", speed)
     q = F.percentile_approx("kmh", [0.5, 0.85, 0.95], 1000)
     agg = seg.groupBy(key).agg(

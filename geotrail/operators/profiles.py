@@ -117,8 +117,8 @@ def user_radius_of_gyration(activities: DataFrame, trackpoints: DataFrame) -> Da
         F.col("latitude").isNotNull() & F.col("longitude").isNotNull() & F.col("activity_id").isNotNull()
     ).select("activity_id", "latitude", "longitude")
     acts = _acts(activities).select("activity_id", "user_id")
-    located = pts.join(acts, "activity_id")
-    # Sums per activity first, then per user: the centre needs no point-level shuffle.
+    # Sums per activity first, then per user: no fix is shuffled by user, and
+    # activities without a user form a group of their own.
     per_act = pts.groupBy("activity_id").agg(
         F.sum("latitude").alias("slat"), F.sum("longitude").alias("slon"), F.count(F.lit(1)).alias("n")
     )
@@ -131,14 +131,21 @@ def user_radius_of_gyration(activities: DataFrame, trackpoints: DataFrame) -> Da
             (F.sum("slon") / F.sum("n")).alias("center_lon"),
         )
     )
+    centred = acts.join(centres.withColumnRenamed("user_id", "centre_user"), F.col("user_id").eqNullSafe(F.col("centre_user")))
     d = haversine_km("latitude", "longitude", "center_lat", "center_lon")
-    spread = located.join(centres, "user_id").groupBy("user_id").agg(F.avg(d * d).alias("ms"))
-    return centres.join(spread, "user_id").select(
-        "user_id",
-        F.col("points").cast("bigint").alias("points"),
-        "center_lat",
-        "center_lon",
-        F.sqrt("ms").alias("rg_km"),
+    return (
+        pts.join(centred, "activity_id")
+        .groupBy("activity_id", "user_id", "points", "center_lat", "center_lon")
+        .agg(F.sum(d * d).alias("squares"))
+        .groupBy("user_id", "points", "center_lat", "center_lon")
+        .agg(F.sum("squares").alias("squares"))
+        .select(
+            "user_id",
+            F.col("points").cast("bigint").alias("points"),
+            "center_lat",
+            "center_lon",
+            F.sqrt(F.col("squares") / F.col("points")).alias("rg_km"),
+        )
     )
 
 

@@ -178,9 +178,11 @@ GROUP BY a.user_id
 """
 
 
-def users_in_box(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Distinct users with a point inside the palace-square box."""
-    return A.users_in_box(*_t(spark, table_dir, "activities", "trackpoints"))
+def users_in_box(
+    spark: SparkSession, table_dir: str, lat0: float = A.BOX_LAT, lon0: float = A.BOX_LON, d: float = A.BOX_HALF_WIDTH
+) -> DataFrame:
+    """Distinct users with a point less than `d` degrees from (lat0, lon0) both ways; the palace square by default."""
+    return A.users_in_box(*_t(spark, table_dir, "activities", "trackpoints"), lat0, lon0, d)
 
 
 USERS_IN_BOX_SQL = """

@@ -37,12 +37,12 @@ def run_ingest(spark: SparkSession, table_dir: str, out_dir: str, max_points: in
     return out_dir
 
 
-def ingest_dataset(spark: SparkSession, table_dir: str) -> DataFrame:
+def ingest_dataset(spark: SparkSession, table_dir: str, max_points: int = I.MAX_POINTS) -> DataFrame:
     """Load landed files into users, activities and trackpoints; return the activities.
 
     Each returned activity carries its source path and its point count.
     """
-    out = run_ingest(spark, table_dir, new_run_dir(spark, "ingest"))
+    out = run_ingest(spark, table_dir, new_run_dir(spark, "ingest"), max_points)
     return spark.read.parquet(table_path(out, "activity_files")).select(
         "id", "user_id", "path", "transportation_mode", "start_date_time", "end_date_time", "points"
     )
@@ -57,13 +57,13 @@ def ingest_trackpoints(spark: SparkSession, table_dir: str) -> DataFrame:
 def ingest_rejects(spark: SparkSession, table_dir: str) -> DataFrame:
     """Every landed trajectory file or line that ingest drops, with its reason."""
     traj, labels, _, _ = _landing(spark, table_dir)
-    return I.rejects(I.analyse(traj, labels))
+    return I.rejects(I.analyse(traj, labels, strict=False))
 
 
 def ingest_summary_by_delivery(spark: SparkSession, table_dir: str) -> DataFrame:
     """Per delivery folder: files landed, loaded and rejected by reason."""
     traj, labels, _, _ = _landing(spark, table_dir)
-    return I.summary_by_delivery(traj, I.analyse(traj, labels).drop("lines", "fields", "times"))
+    return I.summary_by_delivery(traj, I.analyse(traj, labels, strict=False).drop("lines", "fields", "times"))
 
 
 def refresh_users(spark: SparkSession, table_dir: str) -> DataFrame:

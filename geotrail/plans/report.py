@@ -33,11 +33,12 @@ def run_all_analyses(spark: SparkSession, table_dir: str) -> DataFrame:
     for step, (name, job) in enumerate(ANALYSES, 1):
         df = job(spark, table_dir)
         cols = df.columns
-        rows = df.select(F.to_json(F.struct(*cols)).alias("result"))
-        parts.append(rows.select(F.lit(step).alias("step"), F.lit(name).alias("analysis"), "result"))
+        rows = df.select(F.to_json(F.struct(*cols), {"ignoreNullFields": "false"}).alias("result"), F.monotonically_increasing_id().alias("place"))
+        parts.append(rows.select(F.lit(step).alias("step"), F.lit(name).alias("analysis"), "result", "place"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     # A handful of rows per analysis: numbering them in one partition is cheap.
-    w = Window.partitionBy("step").orderBy("result")
+    # Rankings keep their own order.
+    w = Window.partitionBy("step").orderBy("place", "result")
     return out.select("step", "analysis", F.row_number().over(w).alias("row_no"), "result")

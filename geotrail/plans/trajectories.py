@@ -250,7 +250,7 @@ WITH p AS (
 )
 SELECT c.user_id, c.points, c.clat AS center_lat, c.clon AS center_lon,
        sqrt(avg(pow({haversine_sql('p.latitude', 'p.longitude', 'c.clat', 'c.clon')}, 2))) AS rg_km
-FROM p JOIN c ON c.user_id = p.user_id
+FROM p JOIN c ON c.user_id IS NOT DISTINCT FROM p.user_id
 GROUP BY c.user_id, c.points, c.clat, c.clon
 """
 
@@ -361,9 +361,9 @@ GROUP BY 1, 2, 3, 4, 5
 """
 
 
-def co_location_pairs(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Pairs of users in the same 0.001-degree cell during the same ten minutes."""
-    return SP.co_location_pairs(*_t(spark, table_dir, "activities", "trackpoints"))
+def co_location_pairs(spark: SparkSession, table_dir: str, cell: float = 0.001, window_s: int = 600) -> DataFrame:
+    """Pairs of users in the same cell of `cell` degrees during the same `window_s` seconds."""
+    return SP.co_location_pairs(*_t(spark, table_dir, "activities", "trackpoints"), cell, window_s)
 
 
 CO_LOCATION_PAIRS_SQL = """
