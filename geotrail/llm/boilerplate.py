@@ -25,6 +25,7 @@ MIN_SITES = 3
 MIN_WORDS = 4
 MIN_DIFFERENT_PERCENT = 50
 SKETCH_BITS = 12
+FREQUENT_LINES = 1000
 
 
 def line_hashes(texts: Texts, words: Words | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -92,32 +93,45 @@ def _lines(min_words: int):
     return run
 
 
-def spread_lines(lines: DataFrame, min_sites: int, min_different_percent: int) -> DataFrame:
-    """(line) for lines on at least `min_sites` sites, in documents that differ from each other."""
+def _meet(lines: DataFrame, table: DataFrame, frequent: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """`lines` joined with `table` on line: the frequent lines, which stay where they are, and the others."""
+    few = F.broadcast(frequent)
+    return (
+        lines.join(F.broadcast(table.join(few, "line", "left_semi")), "line"),
+        lines.join(few, "line", "left_anti").join(table, "line"),
+    )
+
+
+def spread_lines(lines: DataFrame, min_sites: int, min_different_percent: int) -> tuple[DataFrame, DataFrame]:
+    """(line) for lines on at least `min_sites` sites, in documents that differ from each other, and the frequent lines.
+
+    Frequent lines make up more than one in `FREQUENT_LINES` rows each, so there are fewer than
+    that many. Their rows are never gathered: they meet broadcast tables, and only sketches move.
+    """
     often = lines.groupBy("line").agg(F.count("*").alias("docs")).filter(F.col("docs") >= min_sites)
-    seen = lines.join(often, "line")
-    estimated = cut_lineage(
-        seen.groupBy("line", "docs").agg(
+    frequent = cut_lineage(often.filter(F.col("docs") > lines.count() / FREQUENT_LINES).select("line"))
+    sketched = [
+        part.groupBy("line", "docs").agg(
             F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_BITS))).alias("sites"),
             F.hll_sketch_estimate(F.hll_sketch_agg("sketch", F.lit(SKETCH_BITS))).alias("different"),
         )
-    )
+        for part in _meet(lines, often, frequent)
+    ]
+    estimated = cut_lineage(sketched[0].unionByName(sketched[1]))
     # five standard errors of the sketch, at least one site
     margin = max(1.0, min_sites * 5 * 1.04 / 2 ** (SKETCH_BITS / 2))
-    near = F.abs(F.col("sites") - min_sites) <= margin
-    exact = (
-        seen.join(estimated.filter(near).select("line"), "line")
-        .select("line", "site")
-        .distinct()
-        .groupBy("line")
-        .agg(F.count("*").alias("exact"))
-    )
-    return (
+    near = estimated.filter(F.abs(F.col("sites") - min_sites) <= margin).select("line")
+    counted = [
+        part.select("line", "site").distinct().groupBy("line").agg(F.count("*").alias("exact"))
+        for part in _meet(lines, near, frequent)
+    ]
+    spread = (
         estimated.filter(F.col("sites") >= min_sites - margin)
-        .join(exact, "line", "left")
+        .join(counted[0].unionByName(counted[1]), "line", "left")
         .filter((F.coalesce("exact", "sites") >= min_sites) & (F.col("different") >= min_sites) & (100 * F.col("different") >= min_different_percent * F.col("docs")))
         .select("line")
     )
+    return spread, frequent
 
 
 def _cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,9 +171,10 @@ def remove_boilerplate(
         F.struct(*others).alias("row"), F.col("text").cast("string").alias("text"), F.xxhash64(F.col("text").cast("string")).alias("key"), F.xxhash64(site).alias("site")
     )
     lines = cut_lineage(docs.select("text", "site", "key").mapInArrow(_lines(min_words), "line long, site long, key long, sketch long"))
-    spread = spread_lines(lines, min_sites, min_different_percent)
+    spread, frequent = spread_lines(lines, min_sites, min_different_percent)
     # equal texts lose equal lines, so the hash of the text serves as key
-    drop = lines.join(spread, "line").groupBy("key").agg(F.collect_set("line").alias("drop"))
+    frequent_found, others_found = _meet(lines, spread, frequent)
+    drop = frequent_found.unionByName(others_found).groupBy("key").agg(F.collect_set("line").alias("drop"))
     joined = docs.join(drop, "key", "left").select("row", "text", "drop")
     schema = f"row {docs.schema['row'].dataType.simpleString()}, text string, removed_lines long"
     cleaned = joined.mapInArrow(_cleaned, schema)
