@@ -175,6 +175,8 @@ def remove_boilerplate(
     # equal texts lose equal lines, so the hash of the text serves as key
     frequent_found, others_found = _meet(lines, spread, frequent)
     drop = frequent_found.unionByName(others_found).groupBy("key").agg(F.collect_set("line").alias("drop"))
+    # written first, so that the join can split the rows of a text with very many copies
+    drop = cut_lineage(drop)
     joined = docs.join(drop, "key", "left").select("row", "text", "drop")
     schema = f"row {docs.schema['row'].dataType.simpleString()}, text string, removed_lines long"
     cleaned = joined.mapInArrow(_cleaned, schema)
