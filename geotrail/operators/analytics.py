@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from geotrail.functions.geo import BOX_HALF_WIDTH, BOX_LAT, BOX_LON, box_prefilter, in_box
+from geotrail.functions.geo import BOX_HALF_WIDTH, BOX_LAT, BOX_LON, box_prefilter, haversine_km, in_box
 from geotrail.functions.text import lower_mode
-from geotrail.functions.timecols import whole_hours, whole_minutes, year_of
+from geotrail.functions.timecols import hour_start, whole_hours, whole_minutes, year_of
 from geotrail.operators.sequences import with_previous
 
 
@@ -133,49 +133,31 @@ def total_distance(
     """Distance one user travelled in one mode during one year.
 
     By default the chosen points form one time-ordered path, so the jumps
-    between activities count. That path may be long, so it is summed in two
-    levels: pairs inside each calendar day by a window per day, plus one
-    link from each non-empty day's last point to the next day's first
-    point, taken from a per-day summary. With `per_activity` only pairs
+    between activities count. That path may be long, so it is cut into hours:
+    one pass gives the distance inside each hour with its first and last
+    point, and the hours are then linked. With `per_activity` only pairs
     within an activity count.
     """
-    from geotrail.functions.geo import haversine_km
-
     pts = walk_path_points(activities, trackpoints, user_id, mode, year)
-    order = [F.col("date_time"), F.col("id")]
-    if per_activity:
-        w = Window.partitionBy("activity_id").orderBy(*order)
-    else:
-        pts = pts.withColumn("__day", F.to_date("date_time"))
-        w = Window.partitionBy("__day").orderBy(*order)
+    part = F.col("activity_id") if per_activity else hour_start("date_time")
+    pts = pts.withColumn("__part", part)
+    w = Window.partitionBy("__part").orderBy("date_time", "id")
     pairs = pts.select(
         "*",
         F.lag("latitude").over(w).alias("plat"),
         F.lag("longitude").over(w).alias("plon"),
     )
-    inner = pairs.agg(F.sum(haversine_km("plat", "plon", "latitude", "longitude")).alias("d"))
-    if per_activity:
-        total = inner.select(F.coalesce(F.col("d"), F.lit(0.0)).alias("distance_km"))
-    else:
-        key = F.struct("date_time", "id")
-        days = pts.groupBy("__day").agg(
-            F.min_by(F.struct("latitude", "longitude"), key).alias("first"),
-            F.max_by(F.struct("latitude", "longitude"), key).alias("last"),
-        )
-        wd = Window.orderBy("__day")  # one row per day: small
-        links = days.select(
-            haversine_km(
-                F.lag("last").over(wd)["latitude"],
-                F.lag("last").over(wd)["longitude"],
-                F.col("first.latitude"),
-                F.col("first.longitude"),
-            ).alias("d")
-        )
-        # Inner pairs and day-to-day links are both partial sums: add them
-        # through a union and one aggregation.
-        total = inner.unionByName(links.agg(F.sum("d").alias("d"))).agg(
-            F.coalesce(F.sum("d"), F.lit(0.0)).alias("distance_km")
-        )
+    place, key = F.struct("latitude", "longitude"), F.struct("date_time", "id")
+    parts = pairs.groupBy("__part").agg(
+        F.sum(haversine_km("plat", "plon", "latitude", "longitude")).alias("d"),
+        F.min_by(place, key).alias("first"),
+        F.max_by(place, key).alias("last"),
+    )
+    if not per_activity:
+        before = F.lag("last").over(Window.orderBy("__part"))  # one row per hour: small
+        link = haversine_km(before["latitude"], before["longitude"], F.col("first.latitude"), F.col("first.longitude"))
+        parts = parts.select((F.coalesce("d", F.lit(0.0)) + F.coalesce(link, F.lit(0.0))).alias("d"))
+    total = parts.agg(F.coalesce(F.sum("d"), F.lit(0.0)).alias("distance_km"))
     return total.select(F.lit(user_id).alias("user_id"), "distance_km")
 
 

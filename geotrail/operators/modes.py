@@ -43,8 +43,8 @@ def movement_features(points: DataFrame, key: str = "activity_id") -> DataFrame:
     """One feature row per trajectory `key` from (key, latitude, longitude, altitude, date_time, id).
 
     Consecutive pairs in (date_time, id) order within the trajectory give
-    segment distance and speed; speeds are capped at 500 km/h so a single
-    GPS jump cannot dominate the averages.
+    segment distance and speed; percentiles keep a single GPS jump from
+    dominating.
     """
     pts = points.filter(
         F.col(key).isNotNull()
@@ -194,7 +194,9 @@ def kmeans_point_clusters(activities: DataFrame, trackpoints: DataFrame, k: int
         .groupBy("region")
         .agg(F.count_distinct("user_id").alias("users"))
     )
-    spread = assigned.join(per_region.select("region", "center_lat", "center_lon"), "region").groupBy("region").agg(
+    # k rows, so the fixes stay where they are
+    centres = F.broadcast(per_region.select("region", "center_lat", "center_lon"))
+    spread = assigned.join(centres, "region").groupBy("region").agg(
         F.avg(haversine_km("latitude", "longitude", "center_lat", "center_lon")).alias("mean_km_from_center")
     )
     return (

@@ -190,6 +190,29 @@ def segment_speeds(points: DataFrame) -> DataFrame:
     return seg.select("id", "activity_id", "segment_km", "seconds", speed.alias("speed_kmh"))
 
 
+def activity_speed_profile(activities: DataFrame, points: DataFrame, stop_kmh: float = 1.0) -> DataFrame:
+    """Exact speed percentiles of every activity, and the share of its time slower than `stop_kmh`.
+
+    Pairs without a duration have no speed; an activity without other pairs has 0 segments and NULLs.
+    """
+    pairs = segments(points.select(*POINT_COLUMNS), include_orphans=False).filter(F.col("seconds") != 0)
+    pairs = pairs.withColumn("kmh", F.col("segment_km") / (F.col("seconds") / F.lit(3600.0)))
+    slow = F.sum(F.when(F.col("kmh") < stop_kmh, F.col("seconds")).otherwise(0))
+    profile = pairs.groupBy("activity_id").agg(
+        F.count(F.lit(1)).alias("segments"),
+        F.percentile("kmh", F.array(F.lit(0.5), F.lit(0.85), F.lit(0.95))).alias("q"),
+        (slow / F.sum("seconds")).alias("stop_share"),
+    )
+    return activities.select(F.col("id").alias("activity_id")).join(profile, "activity_id", "left").select(
+        "activity_id",
+        F.coalesce("segments", F.lit(0)).cast("bigint").alias("segments"),
+        F.col("q")[0].alias("p50_kmh"),
+        F.col("q")[1].alias("p85_kmh"),
+        F.col("q")[2].alias("p95_kmh"),
+        "stop_share",
+    )
+
+
 def gps_jumps(points: DataFrame, max_kmh: float = 1000.0) -> DataFrame:
     """Fixes implying impossible movement from the previous fix of their activity."""
     sp = segment_speeds(points)

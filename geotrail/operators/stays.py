@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from geotrail.functions.geo import EARTH_RADIUS_KM, haversine_km
 from geotrail.operators.graph import connected_components
+from geotrail.session import cut_lineage
 
 STAY_SCHEMA = (
     "activity_id long, arrive timestamp_ntz, leave timestamp_ntz, latitude double, longitude double, points long"
@@ -155,3 +156,26 @@ def place_clusters(stays: DataFrame, link_m: float = 100.0) -> DataFrame:
         F.col("first.arrive").alias("place_arrive"),
         "place_size",
     )
+
+
+def user_home_place(logs: DataFrame, points: DataFrame) -> DataFrame:
+    """Each user's home: the place with most of their stays at night (22:00 to 06:00).
+
+    `logs` has id and user_id, `points` the fixes with their log as activity_id. Places are
+    formed from the stays of all users and named by their first stay; ties go to the smaller
+    name. Users without a stay at night have no row.
+    """
+    stays = cut_lineage(stay_points(points))
+    by_day = F.hour("arrive").between(6, 21) & F.hour("leave").between(6, 21) & (F.to_date("arrive") == F.to_date("leave"))
+    nights = stays.filter(~by_day).join(
+        logs.filter(F.col("user_id").isNotNull()).select(F.col("id").alias("activity_id"), "user_id"), "activity_id"
+    )
+    places = place_clusters(stays).select("activity_id", "arrive", "place_activity_id", "place_arrive")
+    counts = (
+        nights.join(places, ["activity_id", "arrive"])
+        .groupBy("user_id", "place_activity_id", "place_arrive")
+        .agg(F.count(F.lit(1)).alias("night_stays"), F.avg("latitude").alias("latitude"), F.avg("longitude").alias("longitude"))
+    )
+    row = F.struct("place_activity_id", "place_arrive", "night_stays", "latitude", "longitude")
+    best = F.min_by(row, F.struct(-F.col("night_stays"), "place_activity_id", "place_arrive"))
+    return counts.groupBy("user_id").agg(best.alias("home")).select("user_id", "home.*")

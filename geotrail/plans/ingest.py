@@ -63,7 +63,7 @@ def ingest_rejects(spark: SparkSession, table_dir: str) -> DataFrame:
 def ingest_summary_by_delivery(spark: SparkSession, table_dir: str) -> DataFrame:
     """Per delivery folder: files landed, loaded and rejected by reason."""
     traj, labels, _, _ = _landing(spark, table_dir)
-    return I.summary_by_delivery(traj, I.analyse(traj, labels, strict=False).drop("lines", "fields", "times"))
+    return I.summary_by_delivery(traj, I.analyse(traj, labels, strict=False).drop("fields", "times"))
 
 
 def refresh_users(spark: SparkSession, table_dir: str) -> DataFrame:

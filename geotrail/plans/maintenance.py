@@ -46,7 +46,7 @@ def merge_new_deliveries(spark: SparkSession, table_dir: str, out_dir: str) -> s
     traj, labels = (read_table(spark, table_dir, n) for n in ("trajectory_files", "label_files"))
     acts, pts = (read_table(spark, table_dir, n) for n in ("activities", "trackpoints"))
     # Several steps read the classified files: materialise the parse once.
-    classified = cut_lineage(I.analyse(traj, labels).drop("lines", "time_text"))
+    classified = cut_lineage(I.analyse(traj, labels))
     new_acts, new_pts, _ = M.new_deliveries(classified, acts, pts)
     merged_acts = acts.unionByName(new_acts.select(*acts.columns))
     merged_pts = pts.unionByName(new_pts.select(*pts.columns))

@@ -27,7 +27,7 @@ def predict_unlabeled_file_modes(spark: SparkSession, table_dir: str) -> DataFra
     train the model.
     """
     traj, labels = (read_table(spark, table_dir, n) for n in ("trajectory_files", "label_files"))
-    cl = I.analyse(traj, labels)
+    cl = I.analyse(traj, labels, parse_too=("no_label",))
     usable = cut_lineage(
         cl.filter(
             (F.col("reason").isNull() | (F.col("reason") == "no_label"))

@@ -21,6 +21,13 @@ def place_clusters(spark: SparkSession, table_dir: str, link_m: float = 100.0) -
     return ST.place_clusters(ST.stay_points(read_table(spark, table_dir, "trackpoints")), link_m)
 
 
+def user_home_place(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Each user's home, from where their recorder stays at night."""
+    logs, points = (read_table(spark, table_dir, n) for n in ("day_logs", "day_log_points"))
+    homes = ST.user_home_place(logs, points.withColumnRenamed("log_id", "activity_id"))
+    return homes.withColumnRenamed("place_activity_id", "place_log_id")
+
+
 def co_location_components(spark: SparkSession, table_dir: str) -> DataFrame:
     """Communities of users connected through chains of co-locations."""
     acts, pts = (read_table(spark, table_dir, n) for n in ("activities", "trackpoints"))

@@ -45,6 +45,22 @@ FROM seg
 """
 
 
+def activity_speed_profile(spark: SparkSession, table_dir: str, stop_kmh: float = 1.0) -> DataFrame:
+    """Speed distribution of every activity: median, 85th and 95th percentile and share of time stopped."""
+    return S.activity_speed_profile(*_t(spark, table_dir, "activities", "trackpoints"), stop_kmh)
+
+
+ACTIVITY_SPEED_PROFILE_SQL = f"""
+WITH {SEGMENTS_CTE},
+v AS (SELECT activity_id, seconds, segment_km / (seconds / 3600.0) AS kmh FROM seg WHERE seconds <> 0)
+SELECT a.id AS activity_id, count(v.kmh) AS segments, quantile_cont(v.kmh, 0.5) AS p50_kmh,
+       quantile_cont(v.kmh, 0.85) AS p85_kmh, quantile_cont(v.kmh, 0.95) AS p95_kmh,
+       CAST(sum(CASE WHEN v.kmh < 1 THEN v.seconds WHEN v.kmh IS NOT NULL THEN 0 END) AS DOUBLE) / sum(v.seconds) AS stop_share
+FROM (SELECT row_number() OVER () AS row_no, id FROM activities) a LEFT JOIN v ON v.activity_id = a.id
+GROUP BY a.row_no, a.id
+"""
+
+
 def gps_jumps(spark: SparkSession, table_dir: str, max_kmh: float = 1000.0) -> DataFrame:
     """Fixes implying impossible movement from the previous fix."""
     return S.gps_jumps(read_table(spark, table_dir, "trackpoints"), max_kmh)

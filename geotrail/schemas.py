@@ -44,6 +44,27 @@ TRACKPOINTS = StructType(
     ]
 )
 
+# Recorders left on for days: one row per log, and its fixes.
+DAY_LOGS = StructType(
+    [
+        StructField("id", LongType()),
+        StructField("user_id", StringType()),
+        StructField("start_date_time", TimestampNTZType()),
+        StructField("end_date_time", TimestampNTZType()),
+    ]
+)
+
+DAY_LOG_POINTS = StructType(
+    [
+        StructField("id", LongType()),
+        StructField("log_id", LongType()),
+        StructField("latitude", DoubleType()),
+        StructField("longitude", DoubleType()),
+        StructField("altitude", IntegerType()),
+        StructField("date_time", TimestampNTZType()),
+    ]
+)
+
 # One row per landing of a raw text file in the drop zone.
 LANDING = StructType(
     [
@@ -65,6 +86,8 @@ TABLE_SCHEMAS = {
     "users": USERS,
     "activities": ACTIVITIES,
     "trackpoints": TRACKPOINTS,
+    "day_logs": DAY_LOGS,
+    "day_log_points": DAY_LOG_POINTS,
     "trajectory_files": LANDING,
     "label_files": LANDING,
     "id_lists": LANDING,

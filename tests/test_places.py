@@ -137,3 +137,22 @@ def test_place_clusters_dense_random(spark):
     want = sorted((k[0], k[1], comp[k][0], comp[k][1], size[comp[k]]) for k in keys)
     got = sorted(tuple(r) for r in ST.place_clusters(stays).collect())
     assert got == want
+
+
+def test_home_is_the_place_of_most_nights(spark):
+    # made-up logs: two nights at one place, one at another, and long days at work
+    from datetime import datetime, timedelta
+
+    places = {"home": (40.0, 116.0), "friend": (40.1, 116.1), "work": (40.2, 116.2)}
+    stays = [("home", 1, 23, 4), ("work", 2, 9, 8), ("friend", 2, 21, 3), ("home", 3, 5, 1), ("work", 4, 9, 8), ("work", 5, 9, 8)]
+    rows = [
+        (100 * k + m, 1, *places[place], datetime(2008, 5, day, hour) + timedelta(minutes=10 * m))
+        for k, (place, day, hour, hours) in enumerate(stays)
+        for m in range(6 * hours + 1)
+    ]
+    rows += [(9000 + m, 2, *places["work"], datetime(2008, 5, 1, 9) + timedelta(minutes=10 * m)) for m in range(20)]
+    points = spark.createDataFrame(rows, "id long, activity_id long, latitude double, longitude double, date_time timestamp_ntz")
+    logs = spark.createDataFrame([(1, "007"), (2, "008"), (3, None)], "id long, user_id string")
+    (home,) = ST.user_home_place(logs, points).collect()
+    assert (home.user_id, home.place_activity_id, home.place_arrive, home.night_stays) == ("007", 1, datetime(2008, 5, 1, 23), 2)
+    assert abs(home.latitude - 40.0) < 1e-9 and abs(home.longitude - 116.0) < 1e-9
