@@ -4,9 +4,10 @@ For every line, HyperLogLog sketches count the sites it is on; sketches of
 partitions merge by aggregation. Lines close to the threshold get an exact count.
 
 Copies of whole documents also repeat their lines on many sites, but that is no
-boilerplate: near-duplicate detection deals with them. So each line carries the
-smallest hash among the shingles of its document's other lines, which copies share,
-and a line must occur in documents that differ from each other.
+boilerplate: near-duplicate detection deals with them. So documents that are nearly
+the same form a group, found by min-max hashing of their whole text, and a group
+counts as one document on one site. A notice that different documents share doesn't
+make them a group, however many lines it has, unless it is most of their text.
 """
 
 from __future__ import annotations
@@ -18,14 +19,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geotrail.llm.words import Texts, Words, chunks, mix, shingles_at, split_words, texts_of
+from geotrail.llm.near_duplicates import signatures
+from geotrail.llm.words import PUNCTUATED, Texts, Words, chunks, lists, mix, shingles_at, split_words, texts_of
+from geotrail.operators.graph import connected_components
 from geotrail.session import cut_lineage
 
 MIN_SITES = 3
 MIN_WORDS = 4
-MIN_DIFFERENT_PERCENT = 50
 SKETCH_BITS = 12
 FREQUENT_LINES = 1000
+# texts that share 80 % of their words with others agree in a band nearly always, at 50 % one in five does
+PERMUTATIONS = 48
+BAND_VALUES = 6
 
 
 def line_hashes(texts: Texts, words: Words | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -47,47 +52,47 @@ def line_hashes(texts: Texts, words: Words | None = None) -> tuple[np.ndarray, n
     return hashes, owner[begins], line[begins] - np.searchsorted(ends, texts.offsets[owner[begins]]), size
 
 
-def _surroundings(words: Words, owner: np.ndarray, size: np.ndarray) -> np.ndarray:
-    """For each line, the smallest shingle hash of the other lines of its text; 0 if it is the only one."""
-    low = np.full(len(size), np.iinfo(np.uint64).max, np.uint64)
+def _bands(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes that nearly equal texts have in common, one row per text with a word, and which texts those are."""
     hashes, first = shingles_at(words, 5)
-    line = np.repeat(np.arange(len(size)), size)[first]
-    if len(line):
-        begins = np.flatnonzero(np.concatenate(([True], line[1:] != line[:-1])))
-        low[line[begins]] = np.minimum.reduceat(hashes, begins)
-    order = np.lexsort((low, owner))
-    texts, begins = np.unique(owner[order], return_index=True)
-    second = np.minimum(begins + 1, len(order) - 1)
-    best, next_ = low[order[begins]], np.where(owner[order[second]] == texts, low[order[second]], np.uint64(0))
-    alone = np.diff(np.append(begins, len(order))) == 1
-    next_[alone] = 0
-    at = np.searchsorted(texts, owner)
-    out = best[at]
-    out[order[begins]] = next_
-    return out
-
-
-def _lines(min_words: int):
+    marks = signatures(hashes, np.searchsorted(first, words.first), PERMUTATIONS)
+    bands = np.zeros((len(marks), marks.shape[1] // BAND_VALUES), np.uint64)
+    bands += np.arange(bands.shape[1], dtype=np.uint64)
+    for k in range(BAND_VALUES):
+        bands = mix(bands + marks[:, k::BAND_VALUES])
+    return bands, np.flatnonzero(words.counts)
+
+
+def _lines(min_sites: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in chunks(batches, "text"):
             words = split_words(texts)
             hashes, owner, _, size = line_hashes(texts, words)
-            around = _surroundings(words, owner, size)
+            # lines of signs only, such as a closing bracket, belong to what they stand in
+            signs = np.concatenate(([0], np.cumsum(~PUNCTUATED[texts.data])))
+            ends = np.cumsum(size)
+            telling = np.flatnonzero((size >= MIN_WORDS) & (signs[words.ends[ends - 1]] > signs[words.starts[ends - size]]))
             # each line once a text
-            long_ = np.flatnonzero(size >= min_words)
-            order = long_[np.lexsort((hashes[long_], owner[long_]))]
+            order = telling[np.lexsort((hashes[telling], owner[telling]))]
             new = np.ones(len(order), bool)
             new[1:] = (hashes[order][1:] != hashes[order][:-1]) | (owner[order][1:] != owner[order][:-1])
             order = order[new]
+            # the first line of a text carries its bands
+            bands, full = _bands(words)
+            begins = np.flatnonzero(np.diff(owner[order], prepend=-1))
+            carried = np.zeros(len(order), np.int64)
+            carried[begins] = bands.shape[1]
+            bands = bands[np.isin(full, owner[order][begins])]
             which = pa.array(owner[order])
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(hashes[order].view(np.int64)),
+                    pa.array(np.full(len(order), min_sites), pa.int64()),
                     batch.column("site").take(which),
                     batch.column("key").take(which),
-                    pa.array(around[order].view(np.int64)),
+                    lists(bands.reshape(-1).view(np.int64), np.concatenate(([0], np.cumsum(carried))), pa.int64()),
                 ],
-                ["line", "site", "key", "sketch"],
+                ["line", "need", "site", "key", "bands"],
             )
 
     return run
@@ -102,36 +107,67 @@ def _meet(lines: DataFrame, table: DataFrame, frequent: DataFrame) -> tuple[Data
     )
 
 
-def spread_lines(lines: DataFrame, min_sites: int, min_different_percent: int) -> tuple[DataFrame, DataFrame]:
-    """(line) for lines on at least `min_sites` sites, in documents that differ from each other, and the frequent lines.
+def copy_groups(lines: DataFrame) -> DataFrame:
+    """(key, copies): texts that are nearly the same as others, with the name of their group."""
+    entries = lines.filter(F.size("bands") > 0).select("key", F.explode("bands").alias("band")).distinct()
+    heads = entries.groupBy("band").agg(F.min("key").alias("head"), F.count("*").alias("texts")).filter("texts > 1")
+    links = entries.join(heads, "band").filter("key <> head").select("key", "head").distinct()
+    return connected_components(links, "key", "head").select(F.col("node").alias("key"), F.col("component").alias("copies"))
+
+
+def lines_on_sites(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(line) for lines on at least `need` sites, and the frequent lines.
 
     Frequent lines make up more than one in `FREQUENT_LINES` rows each, so there are fewer than
     that many. Their rows are never gathered: they meet broadcast tables, and only sketches move.
     """
-    often = lines.groupBy("line").agg(F.count("*").alias("docs")).filter(F.col("docs") >= min_sites)
+    often = lines.groupBy("line", "need").agg(F.count("*").alias("docs")).filter("docs >= need")
     frequent = cut_lineage(often.filter(F.col("docs") > lines.count() / FREQUENT_LINES).select("line"))
     sketched = [
-        part.groupBy("line", "docs").agg(
-            F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_BITS))).alias("sites"),
-            F.hll_sketch_estimate(F.hll_sketch_agg("sketch", F.lit(SKETCH_BITS))).alias("different"),
-        )
-        for part in _meet(lines, often, frequent)
+        part.groupBy("line", "need").agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_BITS))).alias("sites"))
+        for part in _meet(lines.select("line", "need", "site"), often.select("line"), frequent)
     ]
     estimated = cut_lineage(sketched[0].unionByName(sketched[1]))
     # five standard errors of the sketch, at least one site
-    margin = max(1.0, min_sites * 5 * 1.04 / 2 ** (SKETCH_BITS / 2))
-    near = estimated.filter(F.abs(F.col("sites") - min_sites) <= margin).select("line")
+    margin = F.greatest(F.lit(1.0), F.col("need") * (5 * 1.04 / 2 ** (SKETCH_BITS / 2)))
+    near = estimated.filter(F.abs(F.col("sites") - F.col("need")) <= margin).select("line")
     counted = [
-        part.select("line", "site").distinct().groupBy("line").agg(F.count("*").alias("exact"))
-        for part in _meet(lines, near, frequent)
+        part.distinct().groupBy("line").agg(F.count("*").alias("exact"))
+        for part in _meet(lines.select("line", "site"), near, frequent)
     ]
     spread = (
-        estimated.filter(F.col("sites") >= min_sites - margin)
+        estimated.filter(F.col("sites") >= F.col("need") - margin)
         .join(counted[0].unionByName(counted[1]), "line", "left")
-        .filter((F.coalesce("exact", "sites") >= min_sites) & (F.col("different") >= min_sites) & (100 * F.col("different") >= min_different_percent * F.col("docs")))
+        .filter(F.coalesce("exact", "sites") >= F.col("need"))
+        .select("line")
+    )
+    return cut_lineage(spread), frequent
+
+
+def boilerplate_lines(lines: DataFrame) -> DataFrame:
+    """(key, line): the boilerplate lines of each text that has any."""
+    on_sites, frequent = lines_on_sites(lines)
+    found = [
+        part.groupBy("line", "need", "key").agg(F.min("site").alias("low"), F.max("site").alias("high"))
+        for part in _meet(lines.select("line", "need", "key", "site"), on_sites, frequent)
+    ]
+    found = cut_lineage(found[0].unionByName(found[1]))
+    # a group of copies counts once: on its site, or on any one of its sites if it has several
+    groups = (
+        found.join(copy_groups(lines), "key", "left")
+        .groupBy("line", "need", F.coalesce("copies", "key").alias("copies"))
+        .agg(F.min("low").alias("low"), F.max("high").alias("high"))
+    )
+    spread = (
+        groups.groupBy("line", "need", F.when(F.col("low") == F.col("high"), F.col("low")).alias("site"))
+        .agg(F.count("*").alias("groups"))
+        .groupBy("line", "need")
+        .agg((F.count("site") + F.coalesce(F.sum(F.when(F.col("site").isNull(), F.col("groups"))), F.lit(0))).alias("sites"))
+        .filter("sites >= need")
         .select("line")
     )
-    return spread, frequent
+    parts = _meet(found.select("line", "key"), cut_lineage(spread), frequent)
+    return parts[0].unionByName(parts[1])
 
 
 def _cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,29 +188,22 @@ def _cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def remove_boilerplate(
-    documents: DataFrame,
-    site: str = "source",
-    min_sites: int = MIN_SITES,
-    min_words: int = MIN_WORDS,
-    min_different_percent: int = MIN_DIFFERENT_PERCENT,
-) -> DataFrame:
+def remove_boilerplate(documents: DataFrame, site: str = "source", min_sites: int = MIN_SITES) -> DataFrame:
     """`documents` with boilerplate lines taken out of text, and their number as removed_lines.
 
-    A line of at least `min_words` words is boilerplate when it is on at least `min_sites`
-    sites, in at least as many documents that differ from each other, and those are at least
-    `min_different_percent` of its documents. All other lines stay as they are. Rows without a site count as one site. Every row and
-    column is kept; null texts stay null, and a column named removed_lines is replaced.
+    A line is boilerplate when it is on at least `min_sites` sites in different documents, where
+    documents that are nearly the same count once. All other lines stay as they are, and so do lines
+    of fewer than `MIN_WORDS` words or without a letter or digit. Rows without a site count as one site. Every row and column is
+    kept; null texts stay null, and a column named removed_lines is replaced.
     """
     others = [c for c in documents.columns if c not in ("text", "removed_lines")]
     docs = documents.select(
         F.struct(*others).alias("row"), F.col("text").cast("string").alias("text"), F.xxhash64(F.col("text").cast("string")).alias("key"), F.xxhash64(site).alias("site")
     )
-    lines = cut_lineage(docs.select("text", "site", "key").mapInArrow(_lines(min_words), "line long, site long, key long, sketch long"))
-    spread, frequent = spread_lines(lines, min_sites, min_different_percent)
+    schema = "line long, need long, site long, key long, bands array<long>"
+    lines = cut_lineage(docs.select("text", "site", "key").mapInArrow(_lines(min_sites), schema))
     # equal texts lose equal lines, so the hash of the text serves as key
-    frequent_found, others_found = _meet(lines, spread, frequent)
-    drop = frequent_found.unionByName(others_found).groupBy("key").agg(F.collect_set("line").alias("drop"))
+    drop = boilerplate_lines(lines).groupBy("key").agg(F.collect_set("line").alias("drop"))
     # written first, so that the join can split the rows of a text with very many copies
     drop = cut_lineage(drop)
     joined = docs.join(drop, "key", "left").select("row", "text", "drop")

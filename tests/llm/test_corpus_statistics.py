@@ -43,6 +43,27 @@ def test_boilerplate_goes_and_copies_stay(spark):
     assert found[20].text is None and found[21].text == ""
 
 
+def _words(rng, n):
+    return " ".join(f"w{k}" for k in rng.integers(10**6, size=n))
+
+
+def _removed(spark, rows):
+    docs = spark.createDataFrame([(k, *row) for k, row in enumerate(rows)], "doc_id long, text string, source string")
+    return [r.removed_lines for r in boilerplate.remove_boilerplate(docs).orderBy("doc_id").collect()]
+
+
+def test_copies_of_one_page_do_not_save_its_boilerplate(spark):
+    # invented pages: forty different ones with a notice, and one of them copied sixty times, half of the copies with a changed word
+    rng = np.random.default_rng(5)
+    notice = "this notice is on every page"
+    rows = [(f"{_words(rng, 60)}\n{notice}", f"s{k % 8}") for k in range(40)]
+    story = [_words(rng, 15) for _ in range(10)]
+    for k in range(60):
+        copy = "\n".join([*story, notice])
+        rows.append((copy.replace(story[k % 10].split()[7], f"changed{k}") if k % 2 else copy, f"s{k % 8}"))
+    assert _removed(spark, rows) == [1] * 100
+
+
 def test_benchmark_passages_with_one_changed_word(spark):
     rng = np.random.default_rng(3)
     word = lambda: f"w{rng.integers(10**6)}"
