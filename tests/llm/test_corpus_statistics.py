@@ -64,6 +64,13 @@ def test_copies_of_one_page_do_not_save_its_boilerplate(spark):
     assert _removed(spark, rows) == [1] * 100
 
 
+def test_lines_of_one_notice_do_not_hide_each_other(spark):
+    # invented pages: four notices of eight lines, each longer than the text of its pages
+    rng = np.random.default_rng(6)
+    notices = ["\n".join(_words(rng, 10) for _ in range(8)) for _ in range(4)]
+    assert _removed(spark, [(f"{_words(rng, 60)}\n{notices[k % 4]}", f"s{k // 4 % 8}") for k in range(160)]) == [8] * 160
+
+
 def test_benchmark_passages_with_one_changed_word(spark):
     rng = np.random.default_rng(3)
     word = lambda: f"w{rng.integers(10**6)}"
