@@ -25,7 +25,8 @@ from geotrail.operators.graph import connected_components
 from geotrail.session import cut_lineage
 
 MIN_SITES = 3
-MIN_WORDS = 4
+# shorter lines come about by chance more easily and need more sites
+SURE_WORDS = 4
 SKETCH_BITS = 12
 FREQUENT_LINES = 1000
 # texts that share 80 % of their words with others agree in a band nearly always, at 50 % one in five does
@@ -71,7 +72,7 @@ def _lines(min_sites: int):
             # lines of signs only, such as a closing bracket, belong to what they stand in
             signs = np.concatenate(([0], np.cumsum(~PUNCTUATED[texts.data])))
             ends = np.cumsum(size)
-            telling = np.flatnonzero((size >= MIN_WORDS) & (signs[words.ends[ends - 1]] > signs[words.starts[ends - size]]))
+            telling = np.flatnonzero(signs[words.ends[ends - 1]] > signs[words.starts[ends - size]])
             # each line once a text
             order = telling[np.lexsort((hashes[telling], owner[telling]))]
             new = np.ones(len(order), bool)
@@ -87,7 +88,7 @@ def _lines(min_sites: int):
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(hashes[order].view(np.int64)),
-                    pa.array(np.full(len(order), min_sites), pa.int64()),
+                    pa.array(min_sites * -(-SURE_WORDS // np.minimum(size[order], SURE_WORDS)), pa.int64()),
                     batch.column("site").take(which),
                     batch.column("key").take(which),
                     lists(bands.reshape(-1).view(np.int64), np.concatenate(([0], np.cumsum(carried))), pa.int64()),
@@ -192,8 +193,9 @@ def remove_boilerplate(documents: DataFrame, site: str = "source", min_sites: in
     """`documents` with boilerplate lines taken out of text, and their number as removed_lines.
 
     A line is boilerplate when it is on at least `min_sites` sites in different documents, where
-    documents that are nearly the same count once. All other lines stay as they are, and so do lines
-    of fewer than `MIN_WORDS` words or without a letter or digit. Rows without a site count as one site. Every row and column is
+    documents that are nearly the same count once. Lines of two or three words need twice as many
+    sites, single words four times as many. All other lines stay as they are, and so do lines
+    without a letter or digit. Rows without a site count as one site. Every row and column is
     kept; null texts stay null, and a column named removed_lines is replaced.
     """
     others = [c for c in documents.columns if c not in ("text", "removed_lines")]

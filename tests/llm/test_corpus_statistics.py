@@ -71,6 +71,13 @@ def test_lines_of_one_notice_do_not_hide_each_other(spark):
     assert _removed(spark, [(f"{_words(rng, 60)}\n{notices[k % 4]}", f"s{k // 4 % 8}") for k in range(160)]) == [8] * 160
 
 
+def test_short_lines_go_when_they_are_on_more_sites(spark):
+    # invented pages: a short notice on eight sites, short lines on four, and brackets everywhere
+    rng = np.random.default_rng(7)
+    rows = [(f"{_words(rng, 60)}\nAll rights reserved.\n}}\n{'So it is.' if k < 4 else k}", f"s{k}") for k in range(8)]
+    assert _removed(spark, rows) == [1] * 8
+
+
 def test_benchmark_passages_with_one_changed_word(spark):
     rng = np.random.default_rng(3)
     word = lambda: f"w{rng.integers(10**6)}"
