@@ -4,7 +4,8 @@ A page is read as a sequence of words and tags. Words score by where they stand,
 tags cost a little, and one linear scan finds the contiguous region with the
 highest sum. The weights are learned from labelled pages: pages whose own markup
 names their content (`article`, `main` or an equivalent attribute) tell which
-elements hold main text and which don't. What never belongs to an article, such
+elements hold main text and which don't; a content element is one of them and has
+a learned weight like any other. What never belongs to an article, such
 as menus, forms or reader comments, is left out of the region.
 """
 
@@ -25,7 +26,6 @@ SAMPLE_PAGES = 20_000
 MAX_KEYS = 5_000
 TAG_COST = 0.2
 FURNITURE_COST = 0.5
-OUTSIDE = -2.0
 
 # elements whose content is not text
 RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe", "svg", "math", "object", "select"}
@@ -145,7 +145,6 @@ def best_region(scores: list[float]) -> tuple[int, int]:
 def extract(html: str | None, weights: dict[str, float]) -> str:
     """Main text of one page: blocks in page order, joined by line ends."""
     parts = list(pieces(html or ""))
-    labelled = any(p.content and not p.noise and p.text.strip() for p in parts)
     scores = []
     for p in parts:
         if not p.text:
@@ -153,16 +152,9 @@ def extract(html: str | None, weights: dict[str, float]) -> str:
         elif p.noise:
             scores.append(0.0)
         else:
-            weight = min((weights[k] for k in p.keys if k in weights), default=1.0)
-            weight = (1.0 if p.content else OUTSIDE) if labelled else weight
-            scores.append(weight * len(p.text.split()) * (2 if p.content else 1))
+            weight = weights.get("", 1.0) + sum(weights.get(k, 0.0) for k in p.keys)
+            scores.append(min(1.0, max(-2.0, weight)) * len(p.text.split()))
     first, last = best_region(scores)
-    if labelled:  # short blocks at either end cost more in tags than their words bring
-        inside = [k for k, p in enumerate(parts) if p.content]
-        while first and parts[first - 1].content and first > inside[0]:
-            first -= 1
-        while last < len(parts) and parts[last].content:
-            last += 1
     blocks, block = [], []
     for p in parts[first:last]:
         if p.breaks:
@@ -179,13 +171,14 @@ def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     inside, outside = defaultdict(int), defaultdict(int)
     for batch in batches:
         for html in batch.column("html").to_pylist():
-            parts = list(pieces(html))
-            if any(p.content for p in parts):
-                for p in parts:
-                    if p.text:
-                        words = len(p.text.split())
-                        for key in p.keys:
-                            (inside if p.content and not p.noise else outside)[key] += words
+            # furniture is left out anyway and says nothing about what is around it
+            parts = [(p, len(p.text.split())) for p in pieces(html) if p.text and not p.noise]
+            marked = sum(words for p, words in parts if p.content)
+            # content elements with less than half of the words may be teasers
+            if marked and 2 * marked >= sum(words for _, words in parts):
+                for p, words in parts:
+                    for key in ("", *p.keys):
+                        (inside if p.content else outside)[key] += words
     keys = sorted({*inside, *outside})
     yield pa.RecordBatch.from_arrays(
         [pa.array(keys, pa.string()), *(pa.array([x[k] for k in keys], pa.int64()) for x in (inside, outside))],
@@ -194,10 +187,12 @@ def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def learn_weights(pages: DataFrame, sample_pages: int = SAMPLE_PAGES) -> dict[str, float]:
-    """Weight of a word by each element around it, from labelled pages.
+    """What each element around a word says for main text (above 0) or against it, from labelled pages.
+
+    These are log-likelihood ratios; the entry without a name holds the log odds of any word.
 
     About `sample_pages` pages are read, chosen by a hash of their html; the `MAX_KEYS` elements
-    with the most words get a weight, from -2 (never main text) to 1.
+    with the most words get a weight.
     """
     labelled = pages.select("html").filter(F.col("html").rlike("(?i)<article|<main|articleBody|role=.main"))
     share = min(1.0, sample_pages / max(1, labelled.count()))
@@ -210,7 +205,8 @@ def learn_weights(pages: DataFrame, sample_pages: int = SAMPLE_PAGES) -> dict[st
         .limit(MAX_KEYS)
         .collect()
     )
-    return {r["key"]: float(np.clip(np.log((r["inside"] + 1) / (r["outside"] + 1)), -2, 1)) for r in found}
+    odds = {r["key"]: float(np.log((r["inside"] + 1) / (r["outside"] + 1))) for r in found}
+    return {key: value - odds[""] if key else value for key, value in odds.items()}
 
 
 def _extract_all(weights: dict[str, float]):

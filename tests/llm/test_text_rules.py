@@ -67,6 +67,17 @@ def test_main_text_with_and_without_a_content_element():
     assert main_text.extract(PAGE % ("div", "div"), {"p": 1.0, "li": 0.5, "h1": 1.0}) == STORY
 
 
+def test_content_elements_are_one_hint_among_others(spark):
+    # invented pages: most mark their story, one marks only a teaser below it
+    story = " ".join(f"story{k}" for k in range(80))
+    links = "<div><p>" + " ".join(f"<a href=/{k}>link{k}</a>" for k in range(30)) + "</p></div>"
+    rows = [(k, "u", f"<body>{links}<div><article><p>{story}</p></article></div>{links}</body>") for k in range(20)]
+    rows.append((20, "u", f'<body>{links}<div class="text"><p>{story}</p></div><article><p>Read this too</p></article></body>'))
+    found = {r.page_id: r.text for r in main_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert all(found[k] == story for k in range(20))
+    assert story in found[20]
+
+
 def test_pages_without_text(spark):
     pages = spark.createDataFrame([(1, "u", None), (2, None, ""), (3, "u", "<p"), (4, "u", "<script>x")], "page_id long, url string, html string")
     assert {r.page_id: r.n_chars for r in main_text.main_text(pages).collect()} == {1: 0, 2: 0, 3: 2, 4: 0}
