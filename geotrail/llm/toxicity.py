@@ -188,18 +188,23 @@ def fit(texts: list[str], toxic: np.ndarray) -> Model:
 def fit_on(labelled: DataFrame, sample_bytes: int = SAMPLE_BYTES) -> Model:
     """Learn from text and toxic (0 or 1) of `labelled`.
 
-    At most about `sample_bytes` of text are read, chosen by a hash of the text, with toxic and
-    ordinary texts in their natural proportion; texts over `LONGEST_SAMPLE_TEXT` characters are not used for learning.
+    At most about `sample_bytes` of text are read, chosen by a hash of the text. Toxic texts get up
+    to half of them, however rare they are, and the calibration is corrected for their true share.
+    Texts over `LONGEST_SAMPLE_TEXT` characters are not used for learning.
     """
     rows = labelled.select("text", F.col("toxic").cast("int").alias("toxic")).filter(
         F.col("toxic").isin(0, 1) & (F.length("text") > 0) & (F.length("text") <= LONGEST_SAMPLE_TEXT)
     )
-    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 1
-    share = min(1.0, sample_bytes / size)
-    sample = rows.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
+    size = {0: 1, 1: 1} | {r["toxic"]: r["size"] for r in rows.groupBy("toxic").agg(F.sum(F.octet_length("text")).alias("size")).collect()}
+    # what one label leaves of its half is free for the other
+    share = {label: min(1.0, max(sample_bytes / 2, sample_bytes - size[1 - label]) / size[label]) for label in size}
+    chosen = F.when(F.col("toxic") == 1, share[1]).otherwise(share[0])
+    sample = rows.filter(F.pmod(F.xxhash64("text"), F.lit(10**12)) < chosen * 10**12)
     # the sample is small by its bound, so one task learns from it and the driver gets the model only
     row = sample.repartition(1).mapInArrow(_fit_sample, "ordinary binary, toxic binary, weights array<double>").first()
-    return Model(bytes(row["ordinary"]), bytes(row["toxic"]), np.array(row["weights"]))
+    weights = np.array(row["weights"])
+    weights[-1] -= np.log(share[1] / share[0])
+    return Model(bytes(row["ordinary"]), bytes(row["toxic"]), weights)
 
 
 def _fit_sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -139,6 +139,18 @@ def test_toxic_texts_are_found(spark, sf001):
     assert sum(toxic) >= 0.6 * len(toxic) and sum(plain) <= 0.05 * len(plain)
 
 
+def test_rare_toxic_texts_are_learned_from(spark):
+    # invented texts: one in a hundred has made-up insults
+    rng = np.random.default_rng(9)
+    insults = ["grobnik", "schlurfus", "plonkard", "wazzockel"]
+    text = lambda toxic: " ".join([f"word{k}" for k in rng.integers(500, size=60)] + (list(rng.choice(insults, 3, replace=False)) if toxic else []))
+    rows = [(text(k % 100 == 0), int(k % 100 == 0)) for k in range(6000)]
+    model = toxicity.fit_on(spark.createDataFrame(rows, "text string, toxic int"), sample_bytes=200_000)
+    new = spark.createDataFrame([(k, text(k < 20)) for k in range(200)], "doc_id long, text string").select(F.struct("doc_id").alias("row"), "text")
+    found = {r.row.doc_id for r in toxicity.score_toxicity(new, model).collect() if r.score >= toxicity.TOXIC}
+    assert found == set(range(20))
+
+
 def test_toxicity_without_labels(spark):
     empty = spark.createDataFrame([], "text string, toxic int")
     rows = spark.createDataFrame([(1, "a"), (2, None)], "doc_id long, text string").select(F.struct("doc_id").alias("row"), "text")
