@@ -30,7 +30,7 @@ WINDOWS = (6, 8, 10, 13, 16, 20, 25, 32, 40, 50, 64, 80, 100, 128, 160, 200, 250
 
 
 def stride(window: int) -> int:
-    """Documents are read at every so many words; items are indexed at as many offsets."""
+    """Documents are read at every so many words; items are indexed at that many neighbouring offsets or more."""
     return max(1, window // 8)
 
 
@@ -78,17 +78,14 @@ class Index:
                 continue
             # as many changed words as leave the similarity at 80 %, and one part more
             parts = (n - SHINGLE_WORDS + 1) // (9 * SHINGLE_WORDS) + 2
-            for size, begins in ((n, [0]), (n // parts, [k * (n // parts) for k in range(parts)])):
-                fits = [w for w in WINDOWS if w + stride(w) - 1 <= size]
-                window = fits[-1] if fits else None
-                for begin in begins if window else ():
-                    for offset in range(stride(window)):
-                        found[window].append((first + begin + offset, item, begin + offset))
-            if n // parts < WINDOWS[0]:
-                found[WINDOWS[0]] += [(first + k, item, k) for k in range(0, n - WINDOWS[0] + 1)]
+            whole, part = (max((w for w in WINDOWS if w + stride(w) - 1 <= size), default=WINDOWS[0]) for size in (n, n // parts))
+            # an unchanged stretch as long as a part can begin at any word
+            for window, offsets in {whole: stride(whole), part: n - part + 1}.items():
+                offset = np.arange(offsets)
+                found[window].append((first + offset, np.full(offsets, item), offset))
         self.tables = {}
         for window, rows in found.items():
-            at, item, offset = (np.array(x) for x in zip(*rows))
+            at, item, offset = (np.concatenate(x) for x in zip(*rows))
             prints = fingerprints(sums, at, window)
             blocks = prints.view(np.uint16).reshape(-1, 4)
             tables = []

@@ -97,6 +97,20 @@ def test_benchmark_passages_with_one_changed_word(spark):
     assert {(r.doc_id, m.item_id) for r in found.collect() for m in r.matches} == expected
 
 
+def test_passages_changed_at_both_ends(spark):
+    rng = np.random.default_rng(8)
+    items = [(n, _words(rng, n)) for n in (26, 31, 49, 70)]
+    docs = [
+        (100 * n + before, f"{_words(rng, before)} other {' '.join(text.split()[1:-1])} another {_words(rng, 40)}")
+        for n, text in items
+        for before in range(1, 9)
+    ]
+    found = contamination.find_passages(
+        spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    )
+    assert all([m.item_id for m in r.matches] == [r.doc_id // 100] for r in found.collect())
+
+
 def test_mixture_meets_weights_and_budget(spark):
     rows = [(k, "a b c d e", "large" if k % 10 else "small") for k in range(4000)] + [(-1, None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
