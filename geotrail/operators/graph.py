@@ -16,13 +16,24 @@ from pyspark.sql import functions as F
 from geotrail.session import cut_lineage
 
 
-def _hang(edges: DataFrame, larger: bool) -> DataFrame:
-    """One large-star (`larger`) or small-star step over edges (a, b) with a > b."""
+HUBS = 10_000
+LEAST_DEGREE = 100
+
+
+def _hang(edges: DataFrame, larger: bool, degree: int) -> DataFrame:
+    """One large-star (`larger`) or small-star step over edges (a, b) with a > b.
+
+    Nodes with more than `degree` edges are hubs, few enough to be broadcast; their edges
+    stay where they are instead of meeting in one task.
+    """
     seen = edges
     if larger:
         seen = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    low = seen.groupBy("a").agg(F.min("b").alias("low")).withColumn("low", F.least("a", "low"))
-    joined = seen.join(low, "a")
+    low = seen.groupBy("a").agg(F.least("a", F.min("b")).alias("low"), F.count("*").alias("edges"))
+    hubs = low.filter(F.col("edges") > degree).select("a", F.col("low").alias("hub_low"))
+    marked = seen.join(F.broadcast(hubs), "a", "left")
+    plain = marked.filter("hub_low IS NULL").select("a", "b").join(low.select("a", "low"), "a")
+    joined = plain.unionByName(marked.filter("hub_low IS NOT NULL").select("a", "b", F.col("hub_low").alias("low")))
     if larger:
         out = joined.filter(F.col("b") > F.col("a")).select(F.col("b").alias("a"), F.col("low").alias("b"))
     else:
@@ -45,13 +56,15 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     stars = cut_lineage(
         e.filter(F.col("a") != F.col("b")).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     )
-    mark = None
+    mark, size = None, stars.count()
     while True:
-        stars = cut_lineage(_hang(_hang(stars, larger=True), larger=False))
+        # both directions of an edge count, so at most HUBS nodes have more edges
+        degree = max(LEAST_DEGREE, 2 * size // HUBS)
+        stars = cut_lineage(_hang(_hang(stars, True, degree), False, degree))
         new = stars.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if new == mark:
             break
-        mark = new
+        mark, size = new, new[0]
     roots = stars.select("b").distinct().select(F.col("b").alias("a"), "b")
     return (
         stars.unionByName(roots)
