@@ -13,13 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from geotrail.operators.hubs import hub_limit, join_spread
 from geotrail.session import cut_lineage
 
 
-HUBS = 10_000
-LEAST_DEGREE = 100
-
-
 def _hang(edges: DataFrame, larger: bool, degree: int) -> DataFrame:
     """One large-star (`larger`) or small-star step over edges (a, b) with a > b.
 
@@ -30,10 +27,7 @@ def _hang(edges: DataFrame, larger: bool, degree: int) -> DataFrame:
     if larger:
         seen = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     low = seen.groupBy("a").agg(F.least("a", F.min("b")).alias("low"), F.count("*").alias("edges"))
-    hubs = low.filter(F.col("edges") > degree).select("a", F.col("low").alias("hub_low"))
-    marked = seen.join(F.broadcast(hubs), "a", "left")
-    plain = marked.filter("hub_low IS NULL").select("a", "b").join(low.select("a", "low"), "a")
-    joined = plain.unionByName(marked.filter("hub_low IS NOT NULL").select("a", "b", F.col("hub_low").alias("low")))
+    joined = join_spread(seen, low, ["a"], F.col("edges") > degree)
     if larger:
         out = joined.filter(F.col("b") > F.col("a")).select(F.col("b").alias("a"), F.col("low").alias("b"))
     else:
@@ -58,8 +52,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     )
     mark, size = None, stars.count()
     while True:
-        # both directions of an edge count, so at most HUBS nodes have more edges
-        degree = max(LEAST_DEGREE, 2 * size // HUBS)
+        degree = hub_limit(2 * size)  # both directions of an edge count
         stars = cut_lineage(_hang(_hang(stars, True, degree), False, degree))
         new = stars.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if new == mark:
