@@ -33,6 +33,7 @@ RECALL = 0.99
 CELL_ROWS = 128
 MAX_DEALS = 32
 BLOCK_ROWS = 512
+SMALL_TABLE_ROWS = 100_000
 STEP = 0.04
 
 
@@ -120,11 +121,14 @@ def in_blocks(rows: DataFrame, group: list[str], limit: int = BLOCK_ROWS) -> Dat
     Groups of up to `limit` rows are one block. Larger ones are cut into parts, and every two parts
     make a block, in which rows of different parts are to be compared; a part alone is a block, too.
     """
-    crowded = rows.groupBy(*group).agg(F.count("*").alias("size")).filter(F.col("size") > limit)
+    crowded = cut_lineage(rows.groupBy(*group).agg(F.count("*").alias("size")).filter(F.col("size") > limit))
+    if crowded.count() <= SMALL_TABLE_ROWS:
+        crowded = F.broadcast(crowded)
     parts = F.coalesce(F.ceil(F.col("size") / (limit // 2)), F.lit(1))
     dealt = rows.join(crowded, group, "left").withColumn("parts", parts).withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")))
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("other")
-    return dealt.select("*", other).withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")}).drop("size", "parts", "other")
+    blocks = dealt.select("*", other).withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
+    return blocks.drop("size", "parts", "other").repartition(*group, "low", "high")
 
 
 def collisions(values: np.ndarray, window: float) -> np.ndarray:
@@ -221,7 +225,7 @@ def near_vectors(vectors: DataFrame, vector: str = "embedding", similarity: floa
 
     dealt = ours(sketched).select(F.col("vec_id").alias("node"), "sketch", F.posexplode("cells").alias("deal", "cell"))
     candidates = in_blocks(dealt, ["deal", "cell"]).groupBy("deal", "cell", "low", "high").applyInArrow(_candidates(plan), "node long, other long")
-    groups = cut_lineage(connected_components(candidates, "node", "other"))
+    groups = cut_lineage(connected_components(cut_lineage(candidates), "node", "other"))
 
     # links never leave a group of candidates, so all its vectors are compared
     members = valid.join(groups.join(classes, "node").select(F.col("node").alias("vec_id"), "a", "b", "component", "copies"), ["vec_id", "a", "b"])
