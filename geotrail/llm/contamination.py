@@ -18,7 +18,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geotrail.llm.words import PUNCTUATED, Words, chunks, mix, split_words, texts_of
+from geotrail.llm.words import PUNCTUATED, Words, chunks, mix, shingles_at, split_words, texts_of
+from geotrail.operators.hubs import broadcast_if_small
+from geotrail.session import cut_lineage
 
 SHINGLE_WORDS = 5
 PERCENT = 80
@@ -83,6 +85,15 @@ class Index:
             for window, offsets in {whole: stride(whole), part: n - part + 1}.items():
                 offset = np.arange(offsets)
                 found[window].append((first + offset, np.full(offsets, item), offset))
+        # shorter items allow no change: they are looked up as whole phrases
+        self.phrases = {}
+        for size in range(SHINGLE_WORDS, MIN_ITEM_WORDS):
+            hashes, at = shingles_at(words, size)
+            own = words.owner()[at]
+            fits = (words.counts[own] == size) | (size == SHINGLE_WORDS) & (words.counts[own] < size)
+            if fits.any():
+                order = np.argsort(hashes[fits], kind="stable")
+                self.phrases[size] = hashes[fits][order], own[fits][order]
         self.tables = {}
         for window, rows in found.items():
             at, item, offset = (np.concatenate(x) for x in zip(*rows))
@@ -119,6 +130,15 @@ class Index:
                 out.update(zip(owner[at].tolist(), item[entry].tolist(), (place[at] - offset[entry]).tolist()))
         return out
 
+    def phrases_in(self, words: Words) -> Iterator[tuple[int, int, int]]:
+        """(text, item, first word) of every short item; one without a full shingle is found only as a whole text."""
+        for size, (known, item) in self.phrases.items():
+            hashes, at = shingles_at(words, size)
+            low, high = np.searchsorted(known, hashes), np.searchsorted(known, hashes, "right")
+            for k in np.flatnonzero(high > low):
+                text = int(words.owner()[at[k]])
+                yield from ((text, int(i), int(at[k] - words.first[text])) for i in item[low[k] : high[k]])
+
     def matches(self, words: Words, percent: int) -> dict[int, dict[int, tuple[float, int]]]:
         """For each text with a passage: item -> (similarity, first word), the best one of each item."""
         found = defaultdict(dict)
@@ -130,20 +150,21 @@ class Index:
             both, all_ = similarity(self.shingles[item], _counted(passage))
             if 100 * both >= percent * all_ and both / all_ > found[text].get(item, (0, 0))[0]:
                 found[text][item] = both / all_, max(0, start)
+        for text, item, start in self.phrases_in(words):
+            found[text].setdefault(item, (1.0, start))
         return found
 
 
-def _find(shared, percent: int, kind: pa.DataType):
+def _find(shared, percent: int, kind: pa.DataType, only_found: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index: Index = shared.value
         for batch, _ in chunks(batches, "text"):
             found = index.matches(read_words(batch.column("text")), percent)
-            rows = batch.column("matches").to_pylist()
+            rows = [[] for _ in range(batch.num_rows)]
             for text, items in found.items():
-                rows[text] = rows[text] + [
-                    {"item_id": index.ids[i], "similarity": s, "first_word": w} for i, (s, w) in items.items()
-                ]
-            yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("text"), pa.array(rows, kind)], ["row", "text", "matches"])
+                rows[text] = [{"item_id": index.ids[i], "similarity": s, "first_word": w} for i, (s, w) in items.items()]
+            out = pa.RecordBatch.from_arrays([*batch.columns, pa.array(rows, kind)], [*batch.schema.names, "matches"])
+            yield out.take(pa.array(sorted(found), pa.int64())).drop_columns(["text"]) if only_found else out
 
     return run
 
@@ -153,24 +174,40 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, percent: int = PER
 
     Words are compared without case and punctuation, on shingles of five words; an item is found
     where the shared weight is at least `percent` of the united weight. Items of fewer than
-    `MIN_ITEM_WORDS` words occur by chance and are not searched for. All rows stay; null and empty
-    texts match nothing; a column named matches is replaced. The benchmark is the query set: it is
-    read in blocks of a few megabytes, and each block is searched for in all documents.
+    `MIN_ITEM_WORDS` words are found as unchanged phrases, those of fewer than five only where they are
+    the whole text. All rows stay; null and empty texts match nothing; texts of any length are read
+    whole, a few megabytes of them at a time; a column named matches is replaced.
+
+    The benchmark is the query set: it is read in blocks of `BLOCK_BYTES`, and each block is searched
+    for in all documents. With more than one block, every block has a pass of its own and leaves a
+    narrow table of the texts that it found, so tasks hold one index at a time.
     """
     items = benchmark.filter(F.length("text") > 0).select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text")).distinct()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = int(size // BLOCK_BYTES) + 1
-    others = [c for c in documents.columns if c not in ("text", "matches")]
-    entry = "struct<item_id:bigint,similarity:double,first_word:bigint>"
+    columns = [c for c in documents.columns if c != "matches"]
+    text = F.col("text").cast("string").alias("text")
+    entry = "array<struct<item_id:bigint,similarity:double,first_word:bigint>>"
     kind = pa.list_(pa.struct([("item_id", pa.int64()), ("similarity", pa.float64()), ("first_word", pa.int64())]))
-    out = documents.select(F.struct(*others).alias("row"), F.col("text").cast("string").alias("text"), F.array().cast(f"array<{entry}>").alias("matches"))
-    schema = f"row {out.schema['row'].dataType.simpleString()}, text string, matches array<{entry}>"
+    searcher = lambda block: documents.sparkSession.sparkContext.broadcast(
+        Index([tuple(r) for r in items.filter(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()])
+    )
+    if blocks == 1:
+        rows = documents.select(F.struct(*(c for c in columns if c != "text")).alias("row"), text)
+        schema = f"row {rows.schema['row'].dataType.simpleString()}, text string, matches {entry}"
+        out = rows.mapInArrow(_find(searcher(0), percent, kind, False), schema)
+        return out.select(*(F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in columns), "matches")
+    # equal texts have equal matches, so a hash of the text is the key
+    key = {"_a": F.xxhash64("text"), "_b": F.xxhash64(F.lit(1), "text")}
+    found = None
     for block in range(blocks):
-        rows = items.filter(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()
-        if rows:
-            shared = documents.sparkSession.sparkContext.broadcast(Index([tuple(r) for r in rows]))
-            out = out.mapInArrow(_find(shared, percent, kind), schema)
-    return out.select(*(F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in documents.columns if c != "matches"), "matches")
+        shared = searcher(block)
+        hits = cut_lineage(documents.select(text).withColumns(key).mapInArrow(_find(shared, percent, kind, True), f"_a long, _b long, matches {entry}").dropDuplicates(["_a", "_b"]))
+        shared.destroy()
+        found = hits if found is None else found.unionByName(hits)
+    found = cut_lineage(found.groupBy("_a", "_b").agg(F.flatten(F.collect_list("matches")).alias("matches")))
+    keyed = documents.select(*(text if c == "text" else c for c in columns)).withColumns(key)
+    return keyed.join(broadcast_if_small(found, 100_000), ["_a", "_b"], "left").select(*columns, F.coalesce("matches", F.array().cast(entry)).alias("matches"))
 
 
 def benchmark_passages(spark, table_dir: str) -> DataFrame:

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from geotrail.llm.words import chunks, distinct_per_text, lists, mix, shingles, split_words
 from geotrail.operators.graph import connected_components
+from geotrail.operators.hubs import broadcast_if_small
 from geotrail.session import cut_lineage
 
 PERMUTATIONS = 48
@@ -139,9 +140,9 @@ def near_duplicates(
     heads = entries.groupBy("band", "key").agg(F.min("node").alias("head"), F.count("*").alias("members")).filter("members > 1")
     buckets = cut_lineage(entries.join(heads, ["band", "key"]).select("band", "key", "node", "n_shingles", "head"))
 
-    involved = buckets.select("node").distinct()
+    involved = cut_lineage(buckets.select(F.col("node").alias("doc_id")).distinct())
     sets = cut_lineage(
-        docs.join(involved, F.col("doc_id") == F.col("node"), "left_semi")
+        docs.join(broadcast_if_small(involved), "doc_id", "left_semi")
         .dropDuplicates(["doc_id"])
         .select(F.col("doc_id").alias("node"), "text")
         .mapInArrow(_full_sets(shingle_words), "node long, items array<long>")
@@ -227,17 +228,21 @@ def _open_pairs(edits: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     # edits that no other class has come first in the order; they are counted but can't match
     allowed = (100 - percent) / (100 + percent)
     entries = cut_lineage(
-        ranked.select("a", "b", "group", "outside", "size", "n", (F.col("n") - F.size("shared")).alias("own"), F.posexplode("shared").alias("at", "item"))
-        .select("a", "b", "group", "outside", "size", "n", (F.col("own") + F.col("at")).alias("rank"), F.col("item.edit").alias("edit"))
+        ranked.select("a", "b", "group", "size", "n", (F.col("n") - F.size("shared")).alias("own"), F.posexplode("shared").alias("at", "item"))
+        .select("a", "b", "group", "size", "n", (F.col("own") + F.col("at")).alias("rank"), F.col("item.edit").alias("edit"))
         # the first edits that matter for any partner: see the bound below
         .filter(F.col("rank") <= F.col("size") * (allowed * (1 + 100 / percent)))
     )
-    x, y = entries.alias("x"), entries.filter("outside").alias("y")
+    # of the groups that share an edit, the largest isn't compared with itself
+    sizes = entries.groupBy("b", "edit", "group").agg(F.count("*").alias("classes"))
+    top = sizes.groupBy("b", "edit").agg(F.max_by("group", F.struct("classes", "group")).alias("top"), F.count("*").alias("groups")).filter("groups > 1")
+    entries = cut_lineage(entries.join(top.select("b", "edit", "top"), ["b", "edit"]).withColumn("rest", F.col("group") != F.col("top")))
+    x, y = entries.alias("x"), entries.filter("rest").alias("y")
     shared = (F.col("x.n") + F.col("y.n") - allowed * (F.col("x.size") + F.col("y.size"))) / 2
     return (
         x.join(y, (F.col("x.b") == F.col("y.b")) & (F.col("x.edit") == F.col("y.edit"))
             & (F.col("x.group") != F.col("y.group"))
-            & (~F.col("x.outside") | (F.col("x.a") < F.col("y.a")))
+            & (~F.col("x.rest") | (F.col("x.a") < F.col("y.a")))
             & (F.col("x.rank") <= F.col("x.n") - shared + 1e-6)
             & (F.col("y.rank") <= F.col("y.n") - shared + 1e-6))
         .select(F.least("x.a", "y.a").alias("a"), F.greatest("x.a", "y.a").alias("b"))

@@ -1,10 +1,9 @@
 """Toxicity by compression distance.
 
-Two zstandard dictionaries are trained: one on ordinary text, one on what toxic
-texts say more often than ordinary ones, added to the first. A window of words
-that compresses better with the second dictionary than with the first resembles
-toxic text; the saved bytes of all windows, put through a calibrated curve, give
-the score.
+Two zstandard dictionaries are trained: one on ordinary text, one on windows of toxic
+text, reduced to the words that it has far more often. A window of words that the second
+dictionary helps to compress resembles toxic text; the saved bytes of all windows, put
+through a calibrated curve, give the score.
 
 Letters are written as two-byte codes of the word so far. Words that begin alike
 then share a long run of bytes whatever follows, while letters in other words
@@ -25,12 +24,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geotrail.llm.words import Texts, chunks, distinct_per_text, prefix_hashes, shingles, split_words, texts_of
+from geotrail.operators.hubs import broadcast_if_small
+from geotrail.session import cut_lineage
 
 SAMPLE_BYTES = 12_000_000
 LONGEST_SAMPLE_TEXT = 200_000
 WINDOW_WORDS = 32
 ORDINARY_BYTES = 32_768
-TOXIC_BYTES = 16_384
+TOXIC_BYTES = 4_096
 TOXIC = 0.7
 FEATURES = 6
 LEVEL = 3
@@ -87,35 +88,35 @@ def _beginnings(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
     return codes, np.repeat(words.owner(), length)[at], at, at - place[at]
 
 
-def _telling_words(parts: list[tuple[Texts, np.ndarray]]) -> list[bytes]:
-    """Coded beginnings of words that toxic texts have far more often, most telling first."""
+def _telling(parts: list[tuple[Texts, np.ndarray]]) -> np.ndarray:
+    """Hashes of beginnings of words that toxic texts have far more often than ordinary ones."""
     found = []
     for texts, toxic in parts:
         codes, owner, at, _ = _beginnings(texts)
         hashes, bounds = distinct_per_text(codes[at], owner, len(texts))
-        label = np.repeat(toxic, np.diff(bounds))
-        found.append(_tally(hashes, label))
+        found.append(_tally(hashes, np.repeat(toxic, np.diff(bounds))))
     hashes = np.concatenate([f[0] for f in found])
     order = np.argsort(hashes)
     hashes = hashes[order]
     begins = np.flatnonzero(np.concatenate(([True], hashes[1:] != hashes[:-1])))
     yes, no = (np.add.reduceat(np.concatenate([f[k] for f in found])[order], begins) for k in (1, 2))
-    hashes = hashes[begins]
     n_toxic = sum(int(t.sum()) for _, t in parts)
     n_plain = sum(len(t) for _, t in parts) - n_toxic
     expected = (no + 0.5) * n_toxic / max(1, n_plain)
-    telling = (yes >= 3) & (yes >= 3 * expected) & (yes - expected >= 6.5 * np.sqrt(expected + 0.25))
-    weight = dict(zip(hashes[telling].tolist(), (yes * np.log(yes / expected + 1e-9))[telling].tolist()))
-    best: dict[bytes, float] = {}
-    for texts, _ in parts:
-        codes, _, last, first = _beginnings(texts)
-        hits = np.flatnonzero(np.isin(codes[last], hashes[telling]))
-        short = (codes >> np.uint64(48)).astype(np.uint16)
-        for k in hits[np.unique(codes[last[hits]], return_index=True)[1]].tolist():
-            word = short[first[k] : last[k] + 1].tobytes()
-            # of equally frequent beginnings, the longest
-            best[word] = weight[int(codes[last[k]])] * np.sqrt(len(word))
-    return sorted(best, key=lambda word: (-best[word], word))
+    return hashes[begins][(yes >= 3) & (yes >= 3 * expected) & (yes - expected >= 6.5 * np.sqrt(expected + 0.25))]
+
+
+def _telling_windows(texts: Texts, toxic: np.ndarray, telling: np.ndarray) -> Iterator[bytes]:
+    """Coded windows of the toxic texts, reduced to the longest telling beginning of each word."""
+    codes, owner, last, first = _beginnings(texts)
+    hits = np.flatnonzero(np.isin(codes[last], telling) & toxic[owner]) if len(last) else np.zeros(0, np.int64)
+    longest = np.append(first[hits][1:] != first[hits][:-1], True)[: len(hits)]
+    hits = hits[longest]
+    short = (codes >> np.uint64(48)).astype(np.uint16)
+    for text in np.unique(owner[hits]):
+        words = [short[first[k] : last[k] + 1].tobytes() for k in hits[owner[hits] == text]]
+        for at in range(0, len(words), WINDOW_WORDS):
+            yield b"".join(words[at : at + WINDOW_WORDS])
 
 
 def _tally(hashes: np.ndarray, label: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -142,20 +143,19 @@ def _parts(texts: list[str], labels: np.ndarray) -> Iterator[tuple[Texts, np.nda
         yield texts_of(pa.array(texts[k : k + 200], pa.string())), labels[k : k + 200]
 
 
+def _train(size: int, samples: list[bytes]) -> bytes:
+    try:
+        return zstandard.train_dictionary(size, samples).as_bytes()
+    except zstandard.ZstdError:  # too little text to train on: the text itself serves
+        return b"".join(samples)[-size:]
+
+
 def train_dictionaries(texts: list[str], toxic: np.ndarray) -> tuple[bytes, bytes]:
-    """The dictionary of ordinary text and what toxic text adds to it."""
+    """A dictionary of ordinary text and one of what toxic text says more often."""
     parts = list(_parts(texts, toxic))
     plain = [b"".join(w) for part, label in parts for k, _, w in coded_windows(part) if not label[k]]
-    try:
-        ordinary = zstandard.train_dictionary(ORDINARY_BYTES, plain).as_bytes()
-    except zstandard.ZstdError:  # too little text to train on: the text itself serves
-        ordinary = b"".join(plain)[-ORDINARY_BYTES:]
-    room, chosen = TOXIC_BYTES, []
-    for word in _telling_words(parts):
-        if len(word) <= room and not any(word in c or c in word for c in chosen):
-            chosen.append(word)
-            room -= len(word)
-    return ordinary, b"".join(reversed(chosen))
+    telling = _telling(parts)
+    return _train(ORDINARY_BYTES, plain), _train(TOXIC_BYTES, [w for part, label in parts for w in _telling_windows(part, label, telling)])
 
 
 def fit(texts: list[str], toxic: np.ndarray) -> Model:
@@ -185,23 +185,29 @@ def fit(texts: list[str], toxic: np.ndarray) -> Model:
     return Model(*train_dictionaries(texts, toxic), _logistic(features, toxic.astype(float)))
 
 
-def fit_on(labelled: DataFrame, sample_bytes: int = SAMPLE_BYTES) -> Model:
-    """Learn from text and toxic (0 or 1) of `labelled`.
+def fit_on(documents: DataFrame, labels: DataFrame, learn_from: Column, sample_bytes: int = SAMPLE_BYTES) -> Model:
+    """Learn from the documents with a label where `learn_from`, a condition on doc_id, holds.
 
     At most about `sample_bytes` of text are read, chosen by a hash of the text. Toxic texts get up
     to half of them, however rare they are, and the calibration is corrected for their true share.
-    Texts over `LONGEST_SAMPLE_TEXT` characters are not used for learning.
+    Texts over `LONGEST_SAMPLE_TEXT` characters are not used for learning. Labels meet the size and
+    hash of each text; only the chosen texts move.
     """
-    rows = labelled.select("text", F.col("toxic").cast("int").alias("toxic")).filter(
-        F.col("toxic").isin(0, 1) & (F.length("text") > 0) & (F.length("text") <= LONGEST_SAMPLE_TEXT)
-    )
-    size = {0: 1, 1: 1} | {r["toxic"]: r["size"] for r in rows.groupBy("toxic").agg(F.sum(F.octet_length("text")).alias("size")).collect()}
+    texts = documents.select("doc_id", F.col("text").cast("string").alias("text")).filter(learn_from)
+    mark = F.xxhash64("text").alias("mark")
+    marks = labels.filter(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
+    usable = texts.filter((F.length("text") > 0) & (F.length("text") <= LONGEST_SAMPLE_TEXT))
+    rows = cut_lineage(usable.select("doc_id", mark, F.octet_length("text").alias("size")).join(marks, "doc_id"))
+    size = {0: 1, 1: 1} | {r["toxic"]: r["size"] for r in rows.groupBy("toxic").agg(F.sum("size").alias("size")).collect()}
     # what one label leaves of its half is free for the other
     share = {label: min(1.0, max(sample_bytes / 2, sample_bytes - size[1 - label]) / size[label]) for label in size}
     chosen = F.when(F.col("toxic") == 1, share[1]).otherwise(share[0])
-    sample = rows.filter(F.pmod(F.xxhash64("text"), F.lit(10**12)) < chosen * 10**12)
+    keys = cut_lineage(rows.filter(F.pmod("mark", F.lit(10**12)) < chosen * 10**12).select("doc_id", "mark", "toxic").distinct())
+    sample = texts.select("*", mark).join(broadcast_if_small(keys), ["doc_id", "mark"]).select("text", "toxic")
     # the sample is small by its bound, so one task learns from it and the driver gets the model only
     row = sample.repartition(1).mapInArrow(_fit_sample, "ordinary binary, toxic binary, weights array<double>").first()
+    if row is None:
+        return fit([], np.zeros(0, bool))
     weights = np.array(row["weights"])
     weights[-1] -= np.log(share[1] / share[0])
     return Model(bytes(row["ordinary"]), bytes(row["toxic"]), weights)
@@ -240,12 +246,6 @@ def score_toxicity(documents: DataFrame, model: Model) -> DataFrame:
     return rows.mapInArrow(_score(model), schema)
 
 
-def labelled_texts(documents: DataFrame, labels: DataFrame, learn_from: Column) -> DataFrame:
-    """(text, toxic) of the labelled documents where `learn_from`, a condition on doc_id, holds."""
-    marks = labels.filter(F.col("toxic").isNotNull()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    return documents.select("doc_id", "text").filter(learn_from).join(marks, "doc_id").select("text", "toxic")
-
-
 def held_out() -> Column:
     """A third of the documents, by doc_id, whose labels are never learned from."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
@@ -255,6 +255,6 @@ def document_toxicity(spark, table_dir: str) -> DataFrame:
     """(doc_id, held_out, score, predicted) for every document; predicted is 1 from a score of 0.7."""
     docs = spark.read.parquet(f"{table_dir}/documents.parquet")
     labels = spark.read.parquet(f"{table_dir}/labels.parquet")
-    model = fit_on(labelled_texts(docs, labels, ~held_out()))
+    model = fit_on(docs, labels, ~held_out())
     rows = docs.select(F.struct("doc_id", held_out().alias("held_out")).alias("row"), "text")
     return score_toxicity(rows, model).select("row.*", "score", (F.col("score") >= TOXIC).cast("int").alias("predicted"))

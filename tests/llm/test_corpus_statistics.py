@@ -111,6 +111,38 @@ def test_passages_changed_at_both_ends(spark):
     assert all([m.item_id for m in r.matches] == [r.doc_id // 100] for r in found.collect())
 
 
+def _passages(text: str, item: str) -> bool:
+    """Whether a window as long as the item shares 80 % of the weight of five-word shingles."""
+    words, wanted = text.lower().split(), item.lower().split()
+    runs = lambda ws: Counter(tuple(ws[k : k + 5]) for k in range(max(1, len(ws) - 4)))
+    if len(wanted) < 5:
+        return words == wanted
+    share = lambda a, b: (a & b).total() / (a | b).total()
+    return any(share(runs(words[k : k + len(wanted)]), runs(wanted)) >= 0.8 for k in range(len(words) - len(wanted) + 1))
+
+
+def test_passages_equal_all_windows_compared(spark, monkeypatch):
+    rng = np.random.default_rng(11)
+    items = [(n, _words(rng, n)) for n in (1, 3, 4, 5, 6, 7, 8, 12, 20, 33, 64, 90)]
+    docs = []
+    for n, text in items * 12:
+        words = text.split()
+        for at in rng.integers(n, size=rng.integers(0, 1 + n // 16)):
+            words[at] = f"x{rng.integers(10**6)}"
+        before = _words(rng, rng.integers(0, 40)) if rng.random() < 0.8 else ""
+        docs.append((len(docs), f"{before} {' '.join(words)} {_words(rng, rng.integers(0, 40)) if before else ''}", "clash"))
+    expected = {(i, n) for i, text, _ in docs for n, item in items if _passages(text, item)}
+    assert len(expected) > 80
+    docs, items = spark.createDataFrame(docs, "doc_id long, text string, matches string"), spark.createDataFrame(items, "item_id long, text string")
+    for size in (contamination.BLOCK_BYTES, 500):
+        monkeypatch.setattr(contamination, "BLOCK_BYTES", size)
+        rows = contamination.find_passages(docs, items).collect()
+        assert len(rows) == docs.count()
+        assert {(r.doc_id, m.item_id) for r in rows for m in r.matches} == expected
+    assert contamination.find_passages(docs.limit(0), items).count() == 0
+    assert contamination.find_passages(docs, items.limit(0)).filter(F.size("matches") > 0).count() == 0
+
+
 def test_mixture_meets_weights_and_budget(spark):
     rows = [(k, "a b c d e", "large" if k % 10 else "small") for k in range(4000)] + [(-1, None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
@@ -145,7 +177,7 @@ def test_token_counts_across_blocks(spark):
 
 def test_toxic_texts_are_found(spark, sf001):
     docs, labels = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("documents", "labels"))
-    model = toxicity.fit_on(toxicity.labelled_texts(docs, labels, ~toxicity.held_out()))
+    model = toxicity.fit_on(docs, labels, ~toxicity.held_out())
     rows = docs.filter(toxicity.held_out()).select(F.struct("doc_id").alias("row"), "text")
     scores = {r.row.doc_id: r.score for r in toxicity.score_toxicity(rows, model).collect()}
     held = [(scores[r.doc_id], r.toxic) for r in labels.collect() if r.doc_id in scores and r.toxic is not None]
@@ -159,13 +191,14 @@ def test_rare_toxic_texts_are_learned_from(spark):
     insults = ["grobnik", "schlurfus", "plonkard", "wazzockel"]
     text = lambda toxic: " ".join([f"word{k}" for k in rng.integers(500, size=60)] + (list(rng.choice(insults, 3, replace=False)) if toxic else []))
     rows = [(text(k % 100 == 0), int(k % 100 == 0)) for k in range(6000)]
-    model = toxicity.fit_on(spark.createDataFrame(rows, "text string, toxic int"), sample_bytes=200_000)
+    table = spark.createDataFrame([(k, *row) for k, row in enumerate(rows)], "doc_id long, text string, toxic int")
+    model = toxicity.fit_on(table, table.drop("text"), F.lit(True), sample_bytes=200_000)
     new = spark.createDataFrame([(k, text(k < 20)) for k in range(200)], "doc_id long, text string").select(F.struct("doc_id").alias("row"), "text")
     found = {r.row.doc_id for r in toxicity.score_toxicity(new, model).collect() if r.score >= toxicity.TOXIC}
     assert found == set(range(20))
 
 
 def test_toxicity_without_labels(spark):
-    empty = spark.createDataFrame([], "text string, toxic int")
+    empty = spark.createDataFrame([], "doc_id long, text string, toxic int")
     rows = spark.createDataFrame([(1, "a"), (2, None)], "doc_id long, text string").select(F.struct("doc_id").alias("row"), "text")
-    assert all(0 <= r.score < toxicity.TOXIC for r in toxicity.score_toxicity(rows, toxicity.fit_on(empty)).collect())
+    assert all(0 <= r.score < toxicity.TOXIC for r in toxicity.score_toxicity(rows, toxicity.fit_on(empty, empty, F.lit(True))).collect())

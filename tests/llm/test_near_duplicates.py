@@ -44,3 +44,16 @@ def test_odd_rows(spark):
     found = sorted(((r.doc_id or 0, r.component_id, r.kept) for r in near_duplicates(docs).collect()), key=str)
     assert found == [(0, None, True), (1, 1, True), (1, 1, True), (7, 1, False)]
     assert near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_a_related_page_does_not_multiply_the_work(spark):
+    # invented pages: many near copies of one text, and a page with a smaller id that has half of it
+    rng = random.Random(6)
+    base = [f"w{rng.randrange(10**6)}" for _ in range(200)]
+    rows = [(0, " ".join(base[:120] + [f"o{k}" for k in range(30)]))]
+    for i in range(1, 3001):
+        words = list(base)
+        words[rng.randrange(200)] = f"x{i}"
+        rows.append((i, " ".join(words)))
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).groupBy("component_id").count().collect()
+    assert {(r.component_id, r["count"]) for r in found} == {(0, 1), (1, 3000)}
