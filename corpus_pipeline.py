@@ -13,13 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geotrail.llm import boilerplate, contamination, mixing, near_duplicates, toxicity
-from geotrail.session import new_run_dir
+from geotrail.operators.hubs import broadcast_if_small
+from geotrail.session import cut_lineage, new_run_dir
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose toxicity score stays under the threshold."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    model = toxicity.fit_on(toxicity.labelled_texts(docs, labels, ~toxicity.held_out()))
+    model = toxicity.fit_on(docs, labels, ~toxicity.held_out())
     rows = docs.select(F.struct(*(c for c in docs.columns if c != "text")).alias("row"), "text")
     kept = toxicity.score_toxicity(rows, model).filter(F.col("score") < toxicity.TOXIC)
     return kept.select(*(F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))
@@ -35,17 +36,21 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates, and one row of each repeated doc_id."""
-    found = near_duplicates.near_duplicates(docs)
-    verdict = found.groupBy("doc_id").agg(F.min("kept").alias("kept"), F.count("*").alias("rows")).filter("doc_id IS NOT NULL")
-    single = docs.join(verdict.filter("NOT kept OR rows > 1").select("doc_id"), "doc_id", "left_anti")
-    repeated = docs.join(verdict.filter("kept AND rows > 1").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return single.unionByName(repeated).select(*docs.columns)
+    found = near_duplicates.near_duplicates(docs).filter("doc_id IS NOT NULL")
+    verdict = found.groupBy("doc_id").agg(F.min("kept").alias("kept"), F.count("*").alias("rows"))
+    special = cut_lineage(verdict.filter("NOT kept OR rows > 1"))
+    single = docs.join(broadcast_if_small(special.select("doc_id")), "doc_id", "left_anti").select(*docs.columns)
+    repeated = special.filter("kept AND rows > 1").select("doc_id")
+    if repeated.isEmpty():
+        return single
+    return single.unionByName(docs.join(broadcast_if_small(repeated), "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no passage of the benchmark."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    return contamination.find_passages(docs, benchmark).filter(F.size("matches") == 0).select(*docs.columns)
+    own = [c if c == "text" else f"own_{c}" for c in docs.columns]  # no clash with what the search adds
+    return contamination.find_passages(docs.toDF(*own), benchmark).filter(F.size("matches") == 0).select(*own).toDF(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -25,3 +25,8 @@ def join_spread(rows: DataFrame, table: DataFrame, keys: list[str], hub: Column)
     plain = marked.filter("__hub IS NULL").drop("__hub").join(table.filter(~hub), keys)
     spread = marked.filter("__hub IS NOT NULL").select(*(F.col(c) for c in rows.columns), *(F.col("__hub")[c].alias(c) for c in values))
     return plain.select(*rows.columns, *values).unionByName(spread)
+
+
+def broadcast_if_small(table: DataFrame, rows: int = 1_000_000) -> DataFrame:
+    """`table` marked for broadcast if it has at most so many rows; it should be narrow and written already."""
+    return F.broadcast(table) if table.limit(rows + 1).count() <= rows else table
