@@ -141,12 +141,10 @@ def near_duplicates(
     buckets = cut_lineage(entries.join(heads, ["band", "key"]).select("band", "key", "node", "n_shingles", "head"))
 
     involved = cut_lineage(buckets.select(F.col("node").alias("doc_id")).distinct())
-    sets = cut_lineage(
-        docs.join(broadcast_if_small(involved), "doc_id", "left_semi")
-        .dropDuplicates(["doc_id"])
-        .select(F.col("doc_id").alias("node"), "text")
-        .mapInArrow(_full_sets(shingle_words), "node long, items array<long>")
-    )
+    texts = docs.join(broadcast_if_small(involved), "doc_id", "left_semi")
+    if not named.groupBy("doc_id").count().filter("count > 1").isEmpty():
+        texts = texts.dropDuplicates(["doc_id"])
+    sets = cut_lineage(texts.select(F.col("doc_id").alias("node"), "text").mapInArrow(_full_sets(shingle_words), "node long, items array<long>"))
 
     # each class with the heads of its buckets: similar ones are linked
     stars = buckets.filter("node <> head").select(F.col("node").alias("a"), F.col("head").alias("b")).distinct()
