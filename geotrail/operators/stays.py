@@ -33,51 +33,94 @@ def _haversine_m(lat1, lon1, lat2, lon2):
     return EARTH_RADIUS_KM * (2 * np.arctan2(np.sqrt(a), np.sqrt(1 - a))) * 1000.0
 
 
-def _stays_of_activity(pdf: pd.DataFrame, dist_m: float, min_s: float) -> pd.DataFrame:
-    pdf = pdf.sort_values(["date_time", "id"], kind="mergesort")
-    lat = pdf["latitude"].to_numpy(float)
-    lon = pdf["longitude"].to_numpy(float)
-    t = pdf["date_time"].to_numpy("datetime64[s]").astype("int64")
-    n = len(pdf)
-    out = []
-    i = 0
+def find_stays(lat: np.ndarray, lon: np.ndarray, seconds: np.ndarray, dist_m: float, min_s: float) -> list[tuple[int, int]]:
+    """(first, behind the last) of each stay in a sequence of fixes.
+
+    The search for the first fix that is too far away goes forward in growing blocks, so a fix
+    costs about as much as the time spent near it.
+    """
+    n, i, out = len(lat), 0, []
     while i < n:
-        d = _haversine_m(lat[i], lon[i], lat[i + 1 :], lon[i + 1 :])
-        far = np.nonzero(d > dist_m)[0]
-        j = i + 1 + far[0] if len(far) else n
-        if j - 1 > i and t[j - 1] - t[i] >= min_s:
+        j, size = i + 1, 16
+        while j < n:
+            far = np.flatnonzero(_haversine_m(lat[i], lon[i], lat[j : j + size], lon[j : j + size]) > dist_m)
+            if len(far):
+                j += int(far[0])
+                break
+            j, size = min(n, j + size), size * 2
+        if j - 1 > i and seconds[j - 1] - seconds[i] >= min_s:
             out.append((i, j))
             i = j
         else:
             i += 1
-    times = pdf["date_time"].to_numpy()
+    return out
+
+
+def _in_order(pdf: pd.DataFrame) -> tuple[pd.DataFrame, np.ndarray, np.ndarray, np.ndarray]:
+    """Fixes by time and id, with latitudes, longitudes and seconds."""
+    pdf = pdf.sort_values(["date_time", "id"], kind="mergesort")
+    return pdf, pdf["latitude"].to_numpy(float), pdf["longitude"].to_numpy(float), pdf["date_time"].to_numpy("datetime64[s]").astype("int64")
+
+
+def _stays_of_activity(pdf: pd.DataFrame, dist_m: float, min_s: float) -> pd.DataFrame:
+    pdf, lat, lon, seconds = _in_order(pdf)
+    times, activity = pdf["date_time"].to_numpy(), int(pdf["activity_id"].iloc[0])
     rows = [
-        (
-            int(pdf["activity_id"].iloc[0]),
-            times[a],
-            times[b - 1],
-            float(lat[a:b].mean()),
-            float(lon[a:b].mean()),
-            b - a,
-        )
-        for a, b in out
+        (activity, times[a], times[b - 1], float(lat[a:b].mean()), float(lon[a:b].mean()), b - a)
+        for a, b in find_stays(lat, lon, seconds, dist_m, min_s)
     ]
     return pd.DataFrame(rows, columns=["activity_id", "arrive", "leave", "latitude", "longitude", "points"])
 
 
+def _usable(points: DataFrame) -> DataFrame:
+    complete = " AND ".join(f"{c} IS NOT NULL" for c in ("activity_id", "latitude", "longitude", "date_time"))
+    return points.filter(complete).select("id", "activity_id", "latitude", "longitude", "date_time")
+
+
 def stay_points(trackpoints: DataFrame, dist_m: float = 200.0, min_s: int = 1200) -> DataFrame:
     """Places where a traveller stayed within `dist_m` metres for at least `min_s` seconds."""
-    pts = trackpoints.filter(
-        F.col("activity_id").isNotNull()
-        & F.col("latitude").isNotNull()
-        & F.col("longitude").isNotNull()
-        & F.col("date_time").isNotNull()
-    ).select("id", "activity_id", "latitude", "longitude", "date_time")
-    return pts.groupBy("activity_id").applyInPandas(
+    return _usable(trackpoints).groupBy("activity_id").applyInPandas(
         lambda pdf: _stays_of_activity(pdf, dist_m, min_s), STAY_SCHEMA
     )
 
 
+DIARY_SCHEMA = (
+    "activity_id long, episode_no int, kind string, start_time timestamp_ntz, end_time timestamp_ntz, "
+    "distance_km double, latitude double, longitude double"
+)
+
+
+def _episodes(pdf: pd.DataFrame, dist_m: float, min_s: float) -> pd.DataFrame:
+    pdf, lat, lon, seconds = _in_order(pdf)
+    times, last = pdf["date_time"].to_numpy(), len(pdf) - 1
+    path = np.concatenate(([0.0], np.cumsum(_haversine_m(lat[:-1], lon[:-1], lat[1:], lon[1:]) / 1000.0)))
+    episodes, at = [], 0
+    for a, b in find_stays(lat, lon, seconds, dist_m, min_s):
+        if a > at:
+            episodes.append(("move", at, a, None, None))
+        episodes.append(("stay", a, b - 1, float(lat[a:b].mean()), float(lon[a:b].mean())))
+        at = b - 1
+    if at < last or not episodes:
+        episodes.append(("move", at, last, None, None))
+    rows = [
+        (int(pdf["activity_id"].iloc[0]), no, kind, times[a], times[b], float(path[b] - path[a]), y, x)
+        for no, (kind, a, b, y, x) in enumerate(episodes, 1)
+    ]
+    return pd.DataFrame(rows, columns=["activity_id", "episode_no", "kind", "start_time", "end_time", "distance_km", "latitude", "longitude"])
+
+
+def travel_diary(logs: DataFrame, points: DataFrame, dist_m: float = 200.0, min_s: int = 1200) -> DataFrame:
+    """The alternating stays and moves of each log, without gaps: an episode starts where the last one ended.
+
+    `logs` has id and user_id, `points` the fixes with their log as activity_id. A log whose fixes
+    hold no stay is one move; a log without usable fixes has no row.
+    """
+    episodes = _usable(points).groupBy("activity_id").applyInPandas(lambda pdf: _episodes(pdf, dist_m, min_s), DIARY_SCHEMA)
+    return episodes.join(logs.select(F.col("id").alias("activity_id"), "user_id"), "activity_id").select(
+        "activity_id", "episode_no", "user_id", "kind", "start_time", "end_time", "distance_km", "latitude", "longitude"
+    )
+
+
 def _unit_xyz(lat, lon):
     la, lo = F.radians(lat), F.radians(lon)
     return F.cos(la) * F.cos(lo), F.cos(la) * F.sin(lo), F.sin(la)

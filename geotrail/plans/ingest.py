@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from geotrail.operators import ingest as I
+from geotrail.operators import labels as LB
 from geotrail.operators import landing_views as L
-from geotrail.session import new_run_dir
+from geotrail.session import cut_lineage, new_run_dir
 from geotrail.sources.tables import read_table, table_path, write_table
 
 
@@ -66,6 +67,28 @@ def ingest_summary_by_delivery(spark: SparkSession, table_dir: str) -> DataFrame
     return I.summary_by_delivery(traj, I.analyse(traj, labels, strict=False).drop("fields", "times"))
 
 
+def labeled_segments(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Single-mode segments of trajectory files, wherever a label covers their fixes.
+
+    Label lines are checked first; then the covered fixes and the segments are written to a new folder.
+    """
+    traj, labels, _, _ = _landing(spark, table_dir)
+    parsed = I.parse_labels(labels)
+    I.check_labels(parsed)
+    out = new_run_dir(spark, "labeled_segments")
+    LB.labeled_fixes(cut_lineage(LB.file_fixes(traj)), parsed).write.parquet(table_path(out, "fixes"))
+    LB.labeled_segments(spark.read.parquet(table_path(out, "fixes"))).write.parquet(table_path(out, "segments"))
+    return spark.read.parquet(table_path(out, "segments")).select(
+        "path", "label_no", "user_id", "transportation_mode", "start_time", "end_time", "points"
+    )
+
+
+def label_audit(spark: SparkSession, table_dir: str) -> DataFrame:
+    """For every landed label, whether a trajectory file matches it, and the nearest file."""
+    traj, labels, _, _ = _landing(spark, table_dir)
+    return LB.label_audit(traj, labels)
+
+
 def refresh_users(spark: SparkSession, table_dir: str) -> DataFrame:
     """Add missing generated user ids and flag listed users; written to a new folder."""
     users = read_table(spark, table_dir, "users")

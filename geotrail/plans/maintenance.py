@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geotrail.operators import cleaning as C
 from geotrail.operators import ingest as I
 from geotrail.operators import maintenance as M
 from geotrail.operators import quality as Q
@@ -68,3 +69,56 @@ def append_new_deliveries(spark: SparkSession, table_dir: str) -> DataFrame:
     return acts.join(counts, "id", "left").select(
         *acts.columns, F.coalesce("points", F.lit(0)).cast("bigint").alias("points")
     )
+
+
+def clean_stored_tables(spark: SparkSession, table_dir: str, max_kmh: float = 1000.0) -> DataFrame:
+    """The stored trips without repeats and glitches; one row per activity with what was removed.
+
+    A new folder holds the cleaned activities and trackpoints, and removed_trackpoints with the reason.
+    """
+    acts, pts = (read_table(spark, table_dir, n) for n in ("activities", "trackpoints"))
+    flagged = cut_lineage(C.flag_fixes(pts, max_kmh))
+    cleaned = cut_lineage(C.clean_activities(acts, flagged))
+    out = new_run_dir(spark, "clean_stored_tables")
+    write_table(cleaned.select(*acts.columns), table_path(out, "activities"), "activities", ["id"])
+    write_table(C.clean_fixes(flagged), table_path(out, "trackpoints"), "trackpoints", ["id"])
+    flagged.filter("reason IS NOT NULL").write.parquet(table_path(out, "removed_trackpoints"))
+    return cleaned
+
+
+CLEAN_STORED_TABLES_SQL = """
+WITH marked AS (
+  SELECT *, row_number() OVER (PARTITION BY activity_id, date_time, latitude, longitude, altitude ORDER BY id) > 1 AS again
+  FROM trackpoints WHERE activity_id IS NOT NULL
+), pairs AS (
+  SELECT id, activity_id, latitude AS y, longitude AS x, date_time AS t,
+         lag(latitude) OVER w AS y0, lag(longitude) OVER w AS x0, lag(date_time) OVER w AS t0,
+         lead(latitude) OVER w AS y1, lead(longitude) OVER w AS x1, lead(date_time) OVER w AS t1
+  FROM marked WHERE NOT again AND latitude IS NOT NULL AND longitude IS NOT NULL AND date_time IS NOT NULL
+  WINDOW w AS (PARTITION BY activity_id ORDER BY id)
+), sides AS (
+  SELECT id, unnest([{'n': 1, 'a': y0, 'b': x0, 'c': y, 'd': x, 's': abs(date_diff('second', t0, t))},
+                     {'n': 2, 'a': y, 'b': x, 'c': y1, 'd': x1, 's': abs(date_diff('second', t, t1))},
+                     {'n': 3, 'a': y0, 'b': x0, 'c': y1, 'd': x1, 's': abs(date_diff('second', t0, t1))}]) AS p
+  FROM pairs WHERE t0 IS NOT NULL AND t1 IS NOT NULL
+), far AS (
+  SELECT id, p.n AS n, p.s AS s,
+         2 * 6371 * asin(sqrt(least(1, pow(sin(radians(p.c - p.a) / 2), 2)
+           + cos(radians(p.a)) * cos(radians(p.c)) * pow(sin(radians(p.d - p.b) / 2), 2)))) AS km
+  FROM sides
+), glitches AS (
+  SELECT id FROM far GROUP BY id
+  HAVING bool_and(CASE WHEN s = 0 THEN km > 1 ELSE km / (s / 3600.0) > 1000 END = (n < 3))
+), judged AS (
+  SELECT m.*, g.id IS NOT NULL AS glitch FROM marked m LEFT JOIN glitches g ON m.id = g.id
+), per AS (
+  SELECT activity_id, min(struct_pack(id := id, t := date_time)) FILTER (NOT again AND NOT glitch AND date_time IS NOT NULL) AS first,
+         max(struct_pack(id := id, t := date_time)) FILTER (NOT again AND NOT glitch AND date_time IS NOT NULL) AS last,
+         count(*) FILTER (NOT again AND NOT glitch) AS points, count(*) FILTER (again) AS repeats, count(*) FILTER (glitch) AS glitches
+  FROM judged GROUP BY activity_id
+)
+SELECT a.id, a.user_id, lower(a.transportation_mode) AS transportation_mode,
+       coalesce(p.first.t, a.start_date_time) AS start_date_time, coalesce(p.last.t, a.end_date_time) AS end_date_time,
+       coalesce(p.points, 0) AS points, coalesce(p.repeats, 0) AS repeats, coalesce(p.glitches, 0) AS glitches
+FROM activities a LEFT JOIN per p ON a.id = p.activity_id
+"""

@@ -1,8 +1,8 @@
 """Stored tables as Parquet with declared schemas.
 
 Tables live as `<table_dir>/<name>.parquet` (a file or a folder of part
-files). Reads always apply the declared schema, so no inference pass runs
-and a file with a different layout fails loudly instead of drifting.
+files). Reads always apply the declared schema, so no inference pass runs;
+a column that a file lacks is read as NULL.
 """
 
 from __future__ import annotations
