@@ -2,9 +2,11 @@ import math
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from geotrail.llm import boilerplate, class_model, contamination, mixing, token_files, toxicity
+from geotrail.llm.words import texts_of
 
 
 def test_unigram_part_equals_direct_counts(spark, sf0001):
@@ -24,6 +26,48 @@ def test_unigram_part_equals_direct_counts(spark, sf0001):
     assert sum(s for s, _ in held) > sum(b for _, b in held)
 
 
+def _class_scores(docs, learned, model, table) -> dict:
+    """The class model spelled out in plain Python: class after class, then word within class."""
+    known = {r.word: (r.n, r["class"]) for r in table.collect()}
+    size = Counter()
+    kinds = Counter()
+    for n, c in known.values():
+        size[c] += n
+        kinds[c] += 1
+    out = {}
+    for r in docs.collect():
+        words = class_model.word_ids(texts_of(pa.array([r.text], pa.string()))).hashes
+        score, before = 0.0, model.end_class
+        for word in [*words, class_model.END]:
+            n, c = known.get(int(word.view(np.int64)), (0, int(model.ending_class[int(word) % class_model.ENDINGS])))
+            own = n - model.discount if n else model.discount * (kinds[c] + 1)
+            score += model.follows[before, c] + math.log10(own / (size[c] + model.discount))
+            before = c
+        out[r.doc_id] = score
+    return out
+
+
+def test_class_scores_equal_plain_python_and_sum_to_one(spark, sf0001, monkeypatch):
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet").select("doc_id", "text").unionByName(spark.createDataFrame([(-1, None), (-2, "zz zz yy")], "doc_id long, text string"))
+    learned = F.col("doc_id") % 3 != 0
+    training = docs.filter(learned).select("text")
+    scores = []
+    # with few words held in tasks, most classes come by the join
+    for held in (class_model.HELD_WORDS, 300):
+        monkeypatch.setattr(class_model, "HELD_WORDS", held)
+        model, table = class_model.fit(training, class_model.count_words(training).checkpoint(), founding_words=200)
+        want = _class_scores(docs, learned, model, table)
+        scores.append({r.doc_id: r.score for r in class_model.score_texts(docs, learned, founding_words=200).collect()})
+        assert all(math.isclose(scores[-1][i], want[i], rel_tol=1e-9) for i in want)
+        # following classes and the words of each class are probabilities
+        assert np.allclose((10**model.follows).sum(1), 1)
+        within = Counter({c: 10 ** (model.unseen[c] - model.class_size[c]) for c in range(class_model.CLASSES)})
+        for r in table.collect():
+            within[r["class"]] += (r.n - model.discount) / 10 ** model.class_size[r["class"]]
+        assert np.allclose(list(within.values()), 1)
+    assert all(math.isclose(scores[0][i], scores[1][i], rel_tol=1e-9) for i in scores[0])
+
+
 def test_scores_without_training_rows(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     row = class_model.score_texts(docs, F.lit(False)).first()
