@@ -197,8 +197,9 @@ def _neighbours(shared, classes: int):
         def emit() -> pa.RecordBatch:
             names, index = np.unique(np.concatenate(ids), return_inverse=True)
             key, n = np.unique(index * (2 * classes) + np.concatenate(slots), return_counts=True)
-            columns = [names[key // (2 * classes)].view(np.int64), key % (2 * classes), n]
-            return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["word", "slot", "n"])
+            bounds = np.searchsorted(key, np.arange(len(names) + 1) * (2 * classes))
+            beside = pa.StructArray.from_arrays([pa.array((key % (2 * classes)).astype(np.int16)), pa.array(n.astype(np.int32))], ["slot", "n"])
+            return pa.RecordBatch.from_arrays([pa.array(names.view(np.int64)), pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), beside)], ["word", "beside"])
 
         for _, texts in chunks(batches, "text"):
             words, items = _items(texts, founding)
@@ -228,7 +229,7 @@ def _best_class(log: np.ndarray, inside: np.ndarray):
             row = np.repeat(np.arange(batch.num_rows), np.diff(beside.offsets.to_numpy()))
             slot, n = (beside.flatten().field(k).to_numpy() for k in (0, 1))
             seen = np.zeros((batch.num_rows, len(table)))
-            seen[row, slot] = n
+            np.add.at(seen, (row, slot), n)
             gain = seen @ table - seen.sum(1, keepdims=True) * np.log(inside)
             yield pa.RecordBatch.from_arrays([batch.column("word"), pa.array(gain.argmax(1).astype(np.int64))], ["word", "class"])
 
@@ -262,9 +263,10 @@ def fit(texts: DataFrame, counts: DataFrame, founding_words: int = FOUNDING_WORD
     spark = texts.sparkSession
     known = Held(ids(held[held["n"] >= MIN_COUNT])) if held_from <= MIN_COUNT else None
     shared = spark.sparkContext.broadcast((founding, item_class, known))
-    beside = texts.mapInArrow(_neighbours(shared, classes), "word long, slot long, n long").groupBy("word", "slot").agg(F.sum("n").alias("n"))
-    frequent = counts.filter((F.col("n") >= MIN_COUNT) & (F.col("word") != end)).select("word")
-    grouped = beside.groupBy("word").agg(F.collect_list(F.struct("slot", "n")).alias("beside")).join(frequent, "word", "left_semi")
+    beside = texts.mapInArrow(_neighbours(shared, classes), "word long, beside array<struct<slot:smallint,n:int>>")
+    if known is None:  # tasks couldn't tell which words are frequent enough
+        beside = beside.join(counts.filter(F.col("n") >= MIN_COUNT).select("word"), "word", "left_semi")
+    grouped = beside.groupBy("word").agg(F.flatten(F.collect_list("beside")).alias("beside"))
     chosen = grouped.mapInArrow(_best_class(np.log(moves + 0.1), moves.sum(0) + 1), "word long, class long")
     founders = [(int(w), int(c)) for w, c in zip(founding.hashes.view(np.int64), item_class)] + [(end, int(item_class[-1]))]
     chosen = chosen.unionByName(spark.createDataFrame(founders, "word long, class long"))

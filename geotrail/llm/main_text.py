@@ -5,8 +5,9 @@ tags cost a little, and one linear scan finds the contiguous region with the
 highest sum. The weights are learned from labelled pages: pages whose own markup
 names their content (`article`, `main` or an equivalent attribute) tell which
 elements hold main text and which don't; a content element is one of them and has
-a learned weight like any other. What never belongs to an article, such
-as menus, forms or reader comments, is left out of the region.
+a learned weight like any other. What never belongs to an article, such as menus, forms or
+reader comments, is left out of the region. Element names say so by themselves; a class, id or
+role says so only if all of it names furniture and the element holds the smaller part of the page.
 """
 
 from __future__ import annotations
@@ -26,9 +27,12 @@ SAMPLE_PAGES = 20_000
 MAX_KEYS = 5_000
 TAG_COST = 0.2
 FURNITURE_COST = 0.5
+DEEPEST = 200
 
 # elements whose content is not text
-RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe", "svg", "math", "object", "select"}
+RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe", "svg", "object", "select"}
+# those that swallow the rest of the page if they aren't closed
+OPEN_ENDED = {"script", "style", "textarea", "title"}
 # elements that never hold main text; `header` only counts outside the content element
 NOISE = {"nav", "footer", "aside", "form", "button", "dialog", "menu", "head", "header", "label", "fieldset"}
 # elements that never have content of their own
@@ -36,19 +40,30 @@ EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "me
 # elements that don't end a block of text
 INLINE = {
     "a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd",
-    "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
+    "mark", "math", "mfrac", "mi", "mn", "mo", "mrow", "msqrt", "msub", "msup", "mtext", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
 }
+# elements that are text themselves, whatever their names say
+TEXT = {"h1", "h2", "h3", "h4", "h5", "h6", "html", "body", "article", "main"} | INLINE
 # words in class, id or role that name page furniture
 NOISE_NAMES = {
     "ad", "ads", "adv", "advert", "advertisement", "adverts", "advertorial", "alert", "banner", "breadcrumb", "breadcrumbs",
-    "comment", "comments", "complementary", "consent", "contentinfo", "cookie", "cookies", "disclaimer", "discussion", "disqus",
+    "comment", "comments", "complementary", "consent", "contentinfo", "cookie", "cookies", "disclaimer", "disqus",
     "footer", "gdpr", "login", "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "notification",
     "pagination", "popup", "privacy", "promo", "promoted", "promotion", "recommended", "related", "replies", "reply", "respond",
     "search", "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "subscription", "teaser",
     "toolbar", "topbar", "widget", "widgets",
 }
 
-_token = re.compile(r"<!--.*?(?:-->|\Z)|<![^>]*>|<\?[^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
+# words that may stand beside them in a name
+PLACE_NAMES = {
+    "area", "bar", "block", "bottom", "box", "container", "content", "group", "head", "inner", "item", "left", "links", "list", "main", "outer", "page",
+    "panel", "primary", "right", "secondary", "section", "site", "slot", "text", "top", "unit", "wrap", "wrapper",
+}
+
+_start = re.compile(r"<(?:!--|[!?]|/?[a-zA-Z])")
+# quotes count only behind an equals sign
+_tag = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*)((?>[^>=]+|=\s*(?:"[^"]*"|'[^']*')?)*+)>""")
+_plain_tag = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)([^>]*)>")
 _naming = re.compile(r"""\b(class|id|role|itemprop|hidden|aria-hidden|style)\b(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""", re.I)
 _name_parts = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
@@ -58,22 +73,34 @@ class Element:
     name: str
     key: str
     noise: bool
+    named: int
     content: bool
 
 
 @dataclass
 class Piece:
-    """A run of text or a tag: where it stands and what it says."""
+    """A run of text or a tag: where it stands and what it says; `named` are elements around it whose names say furniture."""
 
     text: str
     keys: tuple[str, ...]
     noise: bool
+    named: tuple[int, ...]
     content: bool
     breaks: bool
 
 
-def _element(name: str, attributes: str, in_content: bool) -> Element:
-    content, noise, first = name in ("article", "main"), name in NOISE and not (name == "header" and in_content), ""
+def _names_furniture(value: str, in_content: bool) -> bool:
+    """Whether one of the names in a class, id or role consists of words for furniture and places."""
+    for name in value.split():
+        parts = {p.lower() for p in _name_parts.findall(name)}
+        noise = NOISE_NAMES if in_content else NOISE_NAMES | {"header"}
+        if parts & noise and parts <= noise | PLACE_NAMES:
+            return True
+    return False
+
+
+def _element(name: str, attributes: str, in_content: bool, number: int) -> Element:
+    content, noise, named, first = name in ("article", "main"), name in NOISE and not (name == "header" and in_content), False, ""
     for what, value in _naming.findall(attributes) if attributes else ():
         what, value = what.lower(), value.strip("\"'")
         if what in ("hidden", "aria-hidden"):
@@ -83,51 +110,84 @@ def _element(name: str, attributes: str, in_content: bool) -> Element:
         elif value == "articleBody" or what == "role" and value in ("main", "article"):
             content = True
         else:
-            parts = {p.lower() for p in _name_parts.findall(value)}
-            noise |= bool(parts & NOISE_NAMES) or not in_content and what != "itemprop" and "header" in parts
+            named |= what != "itemprop" and name not in TEXT and _names_furniture(value, in_content)
             first = first or (what == "class" and value.split(" ")[0])
-    return Element(name, f"{name}.{first}" if first else name, noise and name not in ("html", "body"), content)
+    return Element(name, f"{name}.{first}" if first else name, noise and name not in ("html", "body"), number * named, content)
+
 
+def _read(html: str) -> Iterator[Piece]:
+    """The page's runs of text and tags in order; comments, scripts and styles are gone.
 
-def pieces(html: str) -> Iterator[Piece]:
-    """The page's runs of text and tags in order; comments, scripts and styles are gone."""
+    Every character is looked at a fixed number of times, also where tags, quotes or comments stay open.
+    """
+    unfinished = html.find("<!--", html.rfind("-->") + 1)
+    html = html[:unfinished] if unfinished >= 0 else html
+    last = html.rfind(">") + 1
     stack: list[Element] = []
-    keys, noise, content = (), False, False
-    at = 0
+    keys, noise, named, content = (), False, (), False
+    at, number, careful, endless = 0, 0, True, set()
     while True:
-        found = _token.search(html, at)
-        text = html[at : found.start() if found else len(html)]
+        found = _start.search(html, at, last) if at < last else None
+        text = html[at : found.start()] if found else html[at:]
         if text:
-            yield Piece(text, keys, noise, content, False)
+            yield Piece(text, keys, noise, named, content, False)
         if not found:
             return
-        at = found.end()
-        if not found[2]:
+        if not found[0][-1].isalpha():
+            at = html.index("-->" if found[0] == "<!--" else ">", found.start()) + (3 if found[0] == "<!--" else 1)
             continue
-        name = found[2].lower()
-        if name in RAW and not found[1]:
-            end = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(html, at)
-            at = end.end() if end else len(html)
-            yield Piece("", keys, noise, content, name not in INLINE)
+        tag = _tag.match(html, found.start(), last) if careful else None
+        if tag is None:  # a quote stays open until the end
+            careful, tag = False, _plain_tag.match(html, found.start(), last)
+        at, closing, name, attributes = tag.end(), tag[1], tag[2].lower(), tag[3]
+        if name in RAW and not closing:
+            if name == "svg" and attributes.endswith("/"):
+                continue
+            end = None if name in endless else re.compile(rf"</{re.escape(name)}\s*>", re.I).search(html, at)
+            if end or name in OPEN_ENDED:
+                at = end.end() if end else len(html)
+            else:
+                endless.add(name)
+            yield Piece("", keys, noise, named, content, name not in INLINE)
             continue
-        if found[1]:
+        if closing:
             depth = next((k for k in range(len(stack) - 1, -1, -1) if stack[k].name == name), None)
             if depth is not None:
                 del stack[depth:]
-        elif name not in EMPTY and not found[3].endswith("/"):
+        elif name not in EMPTY and not attributes.endswith("/"):
             if name not in INLINE:  # a new block ends an open paragraph
                 depth = next((k for k in range(len(stack) - 1, -1, -1) if stack[k].name not in INLINE), None)
                 if depth is not None and stack[depth].name == "p":
                     del stack[depth:]
-            element = _element(name, found[3], content)
+            number += 1
+            element = _element(name, attributes, content, number)
             if name in ("article", "main") and not element.noise and noise and not content:
                 stack = [e for e in stack if not e.noise]  # furniture that was never closed
-            stack.append(element)
+            if len(stack) < DEEPEST:
+                stack.append(element)
         keys = tuple(dict.fromkeys(e.key for e in stack if e.name not in INLINE or e.name == "a"))
-        noise, content = any(e.noise for e in stack), any(e.content for e in stack)
-        yield Piece("", keys, noise, content, name not in INLINE)
+        noise, named, content = any(e.noise for e in stack), tuple(e.named for e in stack if e.named), any(e.content for e in stack)
+        yield Piece("", keys, noise, named, content, name not in INLINE)
         if name == "br":
-            yield Piece(" ", keys, noise, content, False)
+            yield Piece(" ", keys, noise, named, content, False)
+
+
+def pieces(html: str) -> list[Piece]:
+    """The page's runs of text and tags, with noise set for all that is furniture.
+
+    An element whose name alone says furniture isn't any if it holds half of the page's words or more.
+    """
+    parts = list(_read(html))
+    words, total = defaultdict(int), 0
+    for p in parts:
+        if p.text and not p.noise:
+            n = len(p.text.split())
+            total += n
+            for element in p.named:
+                words[element] += n
+    for p in parts:
+        p.noise = p.noise or any(2 * words[e] < total for e in p.named)
+    return parts
 
 
 def best_region(scores: list[float]) -> tuple[int, int]:
@@ -144,7 +204,7 @@ def best_region(scores: list[float]) -> tuple[int, int]:
 
 def extract(html: str | None, weights: dict[str, float]) -> str:
     """Main text of one page: blocks in page order, joined by line ends."""
-    parts = list(pieces(html or ""))
+    parts = pieces(html or "")
     scores = []
     for p in parts:
         if not p.text:

@@ -32,6 +32,7 @@ LONGEST_SAMPLE_TEXT = 200_000
 WINDOW_WORDS = 32
 ORDINARY_BYTES = 32_768
 TOXIC_BYTES = 4_096
+TRAINING_TIMES = 100
 TOXIC = 0.7
 FEATURES = 6
 LEVEL = 3
@@ -143,19 +144,26 @@ def _parts(texts: list[str], labels: np.ndarray) -> Iterator[tuple[Texts, np.nda
         yield texts_of(pa.array(texts[k : k + 200], pa.string())), labels[k : k + 200]
 
 
-def _train(size: int, samples: list[bytes]) -> bytes:
+def _train(size: int, samples: Iterator[bytes]) -> bytes:
+    """A dictionary of `size` bytes from the first samples, up to `TRAINING_TIMES` its size."""
+    used, room = [], TRAINING_TIMES * size
+    for sample in samples:
+        used.append(sample)
+        room -= len(sample)
+        if room < 0:
+            break
     try:
-        return zstandard.train_dictionary(size, samples).as_bytes()
+        return zstandard.train_dictionary(size, used).as_bytes()
     except zstandard.ZstdError:  # too little text to train on: the text itself serves
-        return b"".join(samples)[-size:]
+        return b"".join(used)[-size:]
 
 
 def train_dictionaries(texts: list[str], toxic: np.ndarray) -> tuple[bytes, bytes]:
     """A dictionary of ordinary text and one of what toxic text says more often."""
     parts = list(_parts(texts, toxic))
-    plain = [b"".join(w) for part, label in parts for k, _, w in coded_windows(part) if not label[k]]
     telling = _telling(parts)
-    return _train(ORDINARY_BYTES, plain), _train(TOXIC_BYTES, [w for part, label in parts for w in _telling_windows(part, label, telling)])
+    plain = (b"".join(w) for part, label in parts for k, _, w in coded_windows(part) if not label[k])
+    return _train(ORDINARY_BYTES, plain), _train(TOXIC_BYTES, (w for part, label in parts for w in _telling_windows(part, label, telling)))
 
 
 def fit(texts: list[str], toxic: np.ndarray) -> Model:

@@ -93,3 +93,25 @@ def test_best_region_is_the_best_of_all():
 
 def test_word_pattern_is_the_split_of_the_module():
     assert re.findall(r"[^\x20\x09-\x0D]+", "a\x0bb\x1cc") == ["a", "b\x1cc"]
+
+
+def test_names_and_broken_markup_do_not_cost_text():
+    import time
+
+    # invented pages
+    page = lambda body: f"<html><body><nav>menu words</nav>{body}<footer>end</footer></body></html>"
+    words = "some words of the story that go on for a while"
+    get = lambda body: main_text.extract(page(body), {"": 1.0})
+    assert get(f'<article><p>{words}</p><section id="discussion"><h2 id="privacy-law">Law</h2><p>{words}</p></section></article>') == f"{words}\nLaw\n{words}"
+    assert get(f'<div class="has-sidebar"><p>{words}</p></div>') == words
+    assert get(f'<div class="sidebar-wrapper"><p>{words}</p><div class="sidebar">other pages</div></div>') == words
+    assert get(f"<p>{words}<svg /> more</p><p>{words}</p>") == f"{words} more\n{words}"
+    assert get(f"<p>{words} <math><mi>x</mi><mo>=</mo><mn>2</mn></math></p>") == f"{words} x=2"
+    assert get(f'<p title="5" tall">{words}</p>') == words
+    assert get(f'<p>{words}</p><div class="comment-list">first reader</div><div id="comments">second</div><div class="ad">buy</div>') == words
+    assert get(f"<p>{words}</p><!-- never closed <p>{words}</p>") == words
+    start = time.process_time()
+    for part in ("<p ", '<p title="', "<!", "<!-- ", "<svg>", "</", "<div><", "<a href='x"):
+        main_text.extract(part * (1_000_000 // len(part)), {"": 1.0})
+        main_text.extract(part * (1_000_000 // len(part)) + '">"', {"": 1.0})
+    assert time.process_time() - start < 60
