@@ -53,40 +53,48 @@ def _grams(texts: Texts) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         stop = min(len(data), at + _BLOCK)
         part = _FOLD[data[max(0, at - 2) : stop]]
         part = np.concatenate((np.full(2 - min(2, at), 32), part))
-        two = part[1:-1] * 256 + part[2:]
-        three = ((part[:-2] * 65536 + two) * 2654435761 >> 7) % BUCKETS + BUCKETS
         texts_here = np.arange(np.searchsorted(offsets, at, "right") - 1, np.searchsorted(offsets, stop, "left"))
         texts_here = texts_here[offsets[texts_here + 1] > offsets[texts_here]]
+        # a space stands before each text, not the end of its neighbour
+        last, second_last, first = part[1:-1].copy(), part[:-2].copy(), offsets[texts_here] - at
+        last[first[first >= 0]] = 32
+        for behind in (first, first + 1):
+            second_last[behind[(behind >= 0) & (behind < stop - at)]] = 32
+        two = last * 256 + part[2:]
+        three = ((second_last * 65536 + two) * 2654435761 >> 7) % BUCKETS + BUCKETS
         yield np.stack((two, three)), np.maximum(offsets[texts_here], at) - at, texts_here
 
 
-def _count_bits(code: dict[str, np.ndarray]):
-    bits = len(next(iter(code.values())))
+def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each n-gram occurs in the texts of a task, one row per language."""
+    seen: dict[str, np.ndarray] = {}
+    for batch, texts in chunks(batches, "text"):
+        names = batch.column("lang").to_pylist()
+        for grams, begins, which in _grams(texts):
+            for k, (a, b) in enumerate(zip(begins, np.append(begins[1:], grams.shape[1]))):
+                count = seen.setdefault(names[which[k]], np.zeros(2 * BUCKETS, np.int64))
+                np.add.at(count, grams[:, a:b].ravel(), 1)
+    for name, count in seen.items():
+        yield pa.RecordBatch.from_arrays([pa.array([name]), pa.array([count.tobytes()], pa.binary())], ["lang", "counts"])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = {name: np.zeros(2 * BUCKETS, np.int64) for name in code}
-        for batch, texts in chunks(batches, "text"):
-            names = batch.column("lang").to_pylist()
-            for grams, begins, which in _grams(texts):
-                for k, (a, b) in enumerate(zip(begins, np.append(begins[1:], grams.shape[1]))):
-                    np.add.at(seen[names[which[k]]], grams[:, a:b].ravel(), 1)
-        counts = np.zeros((bits + 1, 2 * BUCKETS), np.int64)
-        for name, count in seen.items():
-            counts[:bits] += np.outer(code[name], count)
-            counts[bits] += count
-        yield pa.RecordBatch.from_arrays([pa.array([counts.tobytes()], pa.binary())], ["counts"])
 
-    return run
+def _add_up(parts: pa.Table) -> pa.Table:
+    """One row with the counts of a language over all tasks."""
+    total = np.zeros(2 * BUCKETS, np.int64)
+    for counts in parts.column("counts"):
+        total += np.frombuffer(counts.as_buffer(), np.int64)
+    return pa.table({"lang": parts.column("lang")[:1], "counts": pa.array([total.tobytes()], pa.binary())})
 
 
 def fit_language_model(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> tuple[list[str], np.ndarray, np.ndarray]:
     """(languages, codewords, weights) learned from text and lang of `labelled`.
 
-    About `per_language` rows of each language are read, chosen by a hash of the text, or
-    all of them if there are fewer; texts over `LONGEST_SAMPLE_TEXT` characters are not used for
-    learning. The sample is bounded by that and by the number of languages.
+    About `per_language` rows of each language are read, chosen by a hash of doc_id and text, so that
+    copies of one text are no more likely than others, or all of them if there are fewer. Texts over
+    `LONGEST_SAMPLE_TEXT` characters are not used for learning. The sample is bounded by that and by
+    the number of languages.
     """
-    rows = labelled.select("text", "lang").filter(
+    rows = labelled.select("doc_id", "text", "lang").filter(
         F.col("lang").isNotNull() & (F.length("text") > 0) & (F.length("text") <= LONGEST_SAMPLE_TEXT)
     )
     sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
@@ -95,13 +103,14 @@ def fit_language_model(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGU
     if not languages:
         return languages, code, np.zeros((2 * BUCKETS, code.shape[1]), np.float32)
     share = F.create_map(*(F.lit(x) for name in languages for x in (name, min(1.0, per_language / sizes[name]))))
-    sample = rows.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.lit(1_000_000) * share[F.col("lang")])
-    parts = (
-        sample.repartition(8)
-        .mapInArrow(_count_bits(dict(zip(languages, code))), "counts binary")
-        .toPandas()["counts"]
-    )
-    counts = sum(np.frombuffer(x, np.int64).reshape(code.shape[1] + 1, -1) for x in parts)
+    sample = rows.filter(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_000)) < F.lit(1_000_000) * share[F.col("lang")])
+    parts = sample.select("text", "lang").repartition(8).mapInArrow(_count_grams, "lang string, counts binary")
+    totals = parts.groupBy("lang").applyInArrow(_add_up, "lang string, counts binary").toPandas()
+    counts = np.zeros((code.shape[1] + 1, 2 * BUCKETS), np.int64)
+    for name, of_language in zip(totals["lang"], totals["counts"]):
+        count = np.frombuffer(of_language, np.int64)
+        counts[:-1][code[languages.index(name)]] += count
+        counts[-1] += count
     weights = np.zeros((2 * BUCKETS, code.shape[1]), np.float32)
     for half in (slice(0, BUCKETS), slice(BUCKETS, 2 * BUCKETS)):
         yes, all_ = counts[:-1, half] + 0.5, counts[-1:, half] + 1.0

@@ -3,9 +3,10 @@
 Temperature mixing: a source's share of all tokens is raised to an exponent
 between 0 (every source weighs the same) and 1 (as they are). The exponent is
 bisected until the weights reach a target entropy; a limit on how often the
-smallest source repeats has priority. The weights are then realised: each source
-is read in epochs, every epoch in another order of its blocks, until its budget of
-tokens is used up, and all sources are spread evenly over the whole mixture.
+smallest source repeats has priority. The weights are then realised: each source is
+dealt into blocks of documents and read in epochs, every epoch in another permutation
+of whole blocks, until its budget of tokens is used up. All sources are spread evenly
+over the whole mixture.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from geotrail.session import cut_lineage
 TARGET_ENTROPY = 0.97
 MAX_REPEATS = 4.0
 BLOCK_TOKENS = 1_000_000
-MAX_BLOCKS = 65_536
+LEAST_BLOCKS, MOST_BLOCKS = 64, 65_536
 SMALL_TABLE_ROWS = 100_000
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -49,9 +50,22 @@ def find_exponent(sources: DataFrame, target_entropy: float = TARGET_ENTROPY, ma
     return low
 
 
-def _order(key: Column, epoch: Column | int, seed: int) -> Column:
-    """Place of a document in an epoch of its source, from 0 to 1."""
-    return F.pmod(F.xxhash64(key, F.lit(epoch) if isinstance(epoch, int) else epoch, F.lit(seed)), F.lit(1 << 40)) / float(1 << 40)
+def permuted(block: Column, epoch: Column, blocks: Column, seed: int) -> Column:
+    """Where a block stands in this epoch: a permutation of 0 to blocks - 1, a power of two.
+
+    Every step can be undone: an odd factor and a sum, modulo a power of two, and a shifted xor.
+    """
+    for turn in range(3):
+        factor, more = (F.pmod(F.xxhash64(epoch, F.lit(seed), F.lit(2 * turn + k)), blocks) for k in (0, 1))
+        block = F.pmod(block * (2 * factor + 1) + more, blocks)
+        block = block.bitwiseXOR(F.shiftright(block, 3))
+    return block
+
+
+def _order(key: Column, epoch: Column, blocks: Column, seed: int) -> Column:
+    """Place of a document in an epoch of its source, from 0 to 1; its block stays together."""
+    spot = F.pmod(F.xxhash64(key, F.lit(seed)), F.lit(1 << 40)) / float(1 << 40) * blocks
+    return (permuted(F.floor(spot), epoch, blocks, seed) + spot - F.floor(spot)) / blocks
 
 
 def mix_sources(
@@ -86,7 +100,8 @@ def mix_sources(
     if budget_tokens is not None and totals["n"]:
         scale = budget_tokens / totals["weights"]
     budget = scale * (totals["weights"] or 0)
-    blocks = F.greatest(F.lit(1), F.least(F.lit(MAX_BLOCKS), F.ceil(F.col("tokens") / BLOCK_TOKENS)))
+    blocks = F.pow(F.lit(2.0), F.ceil(F.log2(F.greatest(F.col("tokens") / BLOCK_TOKENS, F.lit(1.0)))))
+    blocks = F.least(F.lit(MOST_BLOCKS), F.greatest(F.lit(LEAST_BLOCKS), blocks)).cast("long")
     sources = sources.select(
         "name", "tokens", F.round(F.pow("tokens", F.lit(exponent - 1)) * scale, 9).alias("epochs"), blocks.alias("blocks")
     ).withColumn("full", F.floor("epochs"))
@@ -94,7 +109,7 @@ def mix_sources(
     small = (lambda df: F.broadcast(df)) if few else (lambda df: df)
 
     # the last epoch ends inside one block: whole blocks by their sums, then the documents of that block
-    last = narrow.join(small(sources), "name").withColumn("place", _order(F.col("key"), F.col("full"), seed))
+    last = narrow.join(small(sources), "name").withColumn("place", _order(F.col("key"), F.col("full"), F.col("blocks"), seed))
     last = last.withColumn("part", F.floor(F.col("place") * F.col("blocks"))).withColumn("room", (F.col("epochs") - F.col("full")) * F.col("tokens"))
     ahead = Window.partitionBy("name").orderBy("part")
     ends = (
@@ -111,19 +126,21 @@ def mix_sources(
         .groupBy("name")
         .agg(F.min(F.when(F.col("sum") > F.col("room"), F.col("place"))).alias("cut"))
     )
-    plan = cut_lineage(sources.join(cuts, "name", "left").select("name", "epochs", "full", F.coalesce("cut", F.lit(0.0)).alias("cut")))
+    plan = cut_lineage(sources.join(cuts, "name", "left").select("name", "epochs", "full", "blocks", F.coalesce("cut", F.lit(0.0)).alias("cut")))
 
     count = max(1, math.ceil(budget / BLOCK_TOKENS))
 
     def placement(epoch: Column) -> Column:
-        position = (epoch + _order(F.col("_key"), epoch, seed)) / F.greatest("_plan.epochs", F.lit(1e-9))
+        # rows without words have no plan and stand anywhere
+        place = _order(F.col("_key"), epoch, F.coalesce("_plan.blocks", F.lit(LEAST_BLOCKS).cast("long")), seed)
+        position = (epoch + place) / F.greatest("_plan.epochs", F.lit(1e-9))
         position = F.least(position, F.lit(1 - 1e-12))
         return F.struct(epoch.cast("int").alias("epoch"), F.floor(position * count).alias("block"), position.alias("position"))
 
-    used = F.col("_plan.full") + F.when(_order(F.col("_key"), F.col("_plan.full"), seed) < F.col("_plan.cut"), 1).otherwise(0)
+    used = F.col("_plan.full") + F.when(_order(F.col("_key"), F.col("_plan.full"), F.col("_plan.blocks"), seed) < F.col("_plan.cut"), 1).otherwise(0)
     epochs = F.when((F.col("n_tokens") == 0) | F.col("_plan").isNull(), F.lit(1)).otherwise(used).cast("long")
     joined = counted.withColumn("_key", key).join(
-        small(plan.select(F.col("name").alias("_name"), F.struct("epochs", "full", "cut").alias("_plan"))), name == F.col("_name"), "left"
+        small(plan.select(F.col("name").alias("_name"), F.struct("epochs", "full", "blocks", "cut").alias("_plan"))), name == F.col("_name"), "left"
     )
     placements = F.when(epochs > 0, F.transform(F.sequence(F.lit(0).cast("long"), F.greatest(epochs - 1, F.lit(0))), placement))
     none = F.array().cast("array<struct<epoch:int,block:bigint,position:double>>")

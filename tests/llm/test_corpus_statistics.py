@@ -202,6 +202,23 @@ def test_mixture_meets_weights_and_budget(spark):
     assert abs(sum(r.n_tokens * len(r.placements) for r in limited) - 10_000) <= 10
 
 
+def test_every_epoch_permutes_whole_blocks(spark):
+    blocks = spark.range(64).crossJoin(spark.range(5).toDF("epoch")).withColumn("blocks", F.lit(64).cast("long"))
+    orders = {}
+    for r in blocks.select("id", "epoch", mixing.permuted(F.col("id"), F.col("epoch"), F.col("blocks"), 3).alias("slot")).collect():
+        orders.setdefault(r.epoch, {})[r.id] = r.slot
+    assert all(sorted(order.values()) == list(range(64)) for order in orders.values())
+    assert len({tuple(sorted(order.items())) for order in orders.values()}) == 5
+
+    docs = spark.createDataFrame([(k, "a b c", "large" if k < 3000 else "small") for k in range(4000)], "doc_id long, text string, source string")
+    found = mixing.mix_sources(docs, target_entropy=1.0, max_repeats=9.0).filter("source = 'small'").collect()
+    first, second = (sorted((p.position, r.doc_id) for r in found for p in r.placements if p.epoch == e) for e in (0, 1))
+    assert len(first) == len(second) == 1000 and [d for _, d in first] != [d for _, d in second]
+    # documents that follow each other in one epoch do so in the next, except where blocks meet
+    follows = lambda order: {(a[1], b[1]) for a, b in zip(order, order[1:])}
+    assert len(follows(first) - follows(second)) <= 64
+
+
 def test_token_counts_across_blocks(spark):
     rng = np.random.default_rng(2)
     for size in (1, 3, 50):

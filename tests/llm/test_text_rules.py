@@ -47,6 +47,39 @@ def test_language_without_letters_or_training_rows(spark):
     assert language.identify_language(docs, F.lit(False)).filter("lang_pred <> 'und'").count() == 0
 
 
+def test_language_counts_equal_plain_counts(spark):
+    texts = [("en", "the cat"), ("en", "a dog"), ("de", "der Hund"), ("fr", "le chat noir")] * 3
+    docs = spark.createDataFrame([(k, t, n) for k, (n, t) in enumerate(texts)], "doc_id long, text string, lang string")
+    languages, code, weights = language.fit_language_model(docs)
+    assert languages == ["de", "en", "fr"]
+    count = {name: Counter() for name in languages}
+    for name, text in texts:
+        data = b" " + text.lower().encode()
+        count[name].update(a * 256 + b for a, b in zip(data, data[1:]))
+    for bit in range(code.shape[1]):
+        yes, no = (np.full(language.BUCKETS, 0.5) for _ in range(2))
+        for name, has in zip(languages, code[:, bit]):
+            for gram, n in count[name].items():
+                (yes if has else no)[gram] += n
+        assert np.allclose(weights[: language.BUCKETS, bit], np.log(yes / yes.sum()) - np.log(no / no.sum()), atol=1e-5)
+
+
+def test_grams_do_not_depend_on_neighbours_or_blocks(monkeypatch):
+    words = ["one text", "", "b", "another text of more words", "c d"]
+
+    def grams_of(texts):
+        found = {}
+        for grams, begins, which in language._grams(texts_of(pa.array(texts))):
+            for k, (a, b) in enumerate(zip(begins, [*begins[1:], grams.shape[1]])):
+                found.setdefault(texts[which[k]], []).extend(map(tuple, grams[:, a:b].T.tolist()))
+        return found
+
+    alone = {w: grams_of([w])[w] for w in words if w}
+    for block in (1, 2, 5, 1000):
+        monkeypatch.setattr(language, "_BLOCK", block)
+        assert grams_of(words) == alone
+
+
 def test_codewords_are_distinct():
     for n in (2, 4, 7, 8, 40):
         code = language.codewords(n)
