@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import secrets
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geotrail.operators import contacts as C
 from geotrail.operators import next_place as NP
 from geotrail.operators import release as R
 from geotrail.operators import spatial as SP
@@ -76,3 +78,15 @@ def co_location_components(spark: SparkSession, table_dir: str) -> DataFrame:
     return comp.join(sizes, "component").select(
         F.col("node").alias("user_id"), F.col("component").alias("component_id"), "component_size"
     )
+
+
+def trace_contacts(
+    spark: SparkSession, table_dir: str, user_id: str = "112", since: datetime | None = None, cell: float = 0.001, window_s: int = 600
+) -> DataFrame:
+    """Who may have been exposed to a traveller, directly or through others: when first, and by whom.
+
+    Fixes of trips and of day logs count alike.
+    """
+    trips = (read_table(spark, table_dir, n) for n in ("activities", "trackpoints"))
+    found = SP.presence(*trips, cell, window_s).unionByName(SP.presence(*_day_logs(spark, table_dir), cell, window_s))
+    return C.trace_contacts(found, user_id, since, window_s)
