@@ -22,7 +22,8 @@ def file_fixes(trajectory_files: DataFrame) -> DataFrame:
     """(path, delivery, user_folder, fixes) of the current files of known users.
 
     `fixes` holds the valid lines: seven fields, a valid date and time, and finite decimal numbers
-    for latitude, longitude and altitude. Other lines are skipped singly.
+    for latitude, longitude and altitude. Other lines are skipped singly, so `fixes` may be empty;
+    a filter on it here would make Spark parse every line twice.
     """
     files = scanned_files(trajectory_files).filter(F.col("user_folder").rlike(KNOWN_USER))
     parsed = parse_lines(files.select("path", *FOLDER, "lines"), F.lit(True))
@@ -31,7 +32,7 @@ def file_fixes(trajectory_files: DataFrame) -> DataFrame:
         t.isNotNull() & (F.size(f) == 7) & _number_ok(F.get(f, 0)) & _number_ok(F.get(f, 1)) & _number_ok(F.get(f, 3)),
         F.struct(t.alias("date_time"), number(f, 0).alias("latitude"), number(f, 1).alias("longitude"), number(f, 3).alias("altitude")),
     )
-    return parsed.select("path", *FOLDER, F.filter(F.zip_with("fields", "times", fix), lambda x: x.isNotNull()).alias("fixes")).filter(F.size("fixes") > 0)
+    return parsed.select("path", *FOLDER, F.filter(F.zip_with("fields", "times", fix), lambda x: x.isNotNull()).alias("fixes"))
 
 
 def labeled_fixes(files: DataFrame, labels: DataFrame) -> DataFrame:

@@ -2,9 +2,11 @@
 
 import pytest
 
+from geotrail.functions.timecols import parse_wall_clock, wall_clock_from_text
 from geotrail.operators import labels as LB
 from geotrail.operators.ingest import LabelFormatError
 from geotrail.plans import ingest
+from geotrail.sources.landing import after_header, split_lines
 from geotrail.sources.tables import read_table
 from tests import brute_ingest as B
 
@@ -93,3 +95,24 @@ def test_without_files_labels_have_no_nearest_one(spark, sf0001):
     files, labels = (read_table(spark, sf0001, n) for n in ("trajectory_files", "label_files"))
     assert LB.label_audit(files.limit(0), labels).filter("trajectory_path IS NOT NULL OR status = 'exact'").count() == 0
     assert LB.label_audit(files, labels.limit(0)).count() == 0
+
+
+def test_lines_are_parsed_once(spark, sf0001):
+    fixes = LB.file_fixes(read_table(spark, sf0001, "trajectory_files"))
+    assert fixes._jdf.queryExecution().optimizedPlan().toString().count("zip_with") <= 1
+    lines = spark.sql("SELECT 'x' AS body").select(after_header(split_lines("body"), 1).alias("lines"))
+    assert lines._jdf.queryExecution().analyzed().toString().count("split(") == 1
+
+
+def test_lines_end_with_any_of_three_endings(spark):
+    texts = ["", "\n", "\r\n", "\n\r", "a", "a\n", "a\r\n\r\n", "a\rb\n\nc\r", "a\r\r\nb\n\n", "é\r\n b \n"]
+    rows = spark.createDataFrame([(t,) for t in texts], "body string")
+    found = rows.select("body", split_lines("body").alias("all"), after_header(split_lines("body"), 1).alias("rest")).collect()
+    assert [(r.all, r.rest) for r in found] == [((want := B.lines_of(r.body)), want[1:]) for r in found]
+
+
+def test_times_of_fixes_need_valid_parts(spark):
+    texts = ["2008-1-2 3:4:5", "2008-02-30 10:00:00", "2008-02-29 23:59:59", "2008-01-01 10:00:60", "2008-01-01 24:00:00", "0000-01-01 00:00:00", "2008-01-01 10:00", "2008-01-01T10:00:00", "12008-01-01 10:00:00", "2008-01-01 10:00:00.5", "x", ""]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string")
+    found = rows.select(wall_clock_from_text("t").cast("string").alias("a"), parse_wall_clock("t").cast("string").alias("b")).collect()
+    assert [r.a for r in found] == [r.b for r in found] and sum(r.a is not None for r in found) == 3
