@@ -1,9 +1,9 @@
 """Stay points within activities, and places formed by nearby stay points.
 
 Stay detection scans an activity's fixes in order and jumps past each stay
-found, a sequential rule that no window expresses; it runs per activity with
-`applyInPandas` on numpy arrays. Activities are single trips, so each group
-is small. Places link stay points at most `link_m` apart; linking uses a 3-D
+found, a sequential rule that no window expresses; it runs on numpy arrays,
+one activity after another in partitions ordered by activity. Activities are
+single trips, so each is small. Places link stay points at most `link_m` apart; linking uses a 3-D
 grid of cubes so that only neighbouring cubes are compared, and stay points
 in one cube (all within `link_m` of each other) collapse to one node first.
 """
@@ -11,9 +11,11 @@ in one cube (all within `link_m` of each other) collapse to one node first.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +23,10 @@ from geotrail.functions.geo import EARTH_RADIUS_KM, haversine_km
 from geotrail.operators.graph import connected_components
 from geotrail.session import cut_lineage
 
+AXES = ("ux", "uy", "uz")
+DIRECT_PAIRS = 1_000_000
+DEEPEST = 12  # cells of some micrometres
+
 STAY_SCHEMA = (
     "activity_id long, arrive timestamp_ntz, leave timestamp_ntz, latitude double, longitude double, points long"
 )
@@ -36,11 +42,20 @@ def _haversine_m(lat1, lon1, lat2, lon2):
 def find_stays(lat: np.ndarray, lon: np.ndarray, seconds: np.ndarray, dist_m: float, min_s: float) -> list[tuple[int, int]]:
     """(first, behind the last) of each stay in a sequence of fixes.
 
-    The search for the first fix that is too far away goes forward in growing blocks, so a fix
-    costs about as much as the time spent near it.
+    `seconds` never decreases. A stay can begin only at a fix from which the traveller is still, or
+    again, near after `min_s`; from there, the search for the first fix that is too far away goes
+    forward in growing blocks.
     """
     n, i, out = len(lat), 0, []
-    while i < n:
+    later = np.maximum(np.searchsorted(seconds, seconds + min_s), np.arange(1, n + 1))
+    starts = np.flatnonzero(later < n)
+    back = later[starts]
+    # a little more than dist_m, since the exact test below may round otherwise
+    starts = starts[~(_haversine_m(lat[starts], lon[starts], lat[back], lon[back]) > dist_m + 0.001)]
+    for start in starts.tolist():
+        if start < i:
+            continue
+        i = start
         j, size = i + 1, 16
         while j < n:
             far = np.flatnonzero(_haversine_m(lat[i], lon[i], lat[j : j + size], lon[j : j + size]) > dist_m)
@@ -51,8 +66,6 @@ def find_stays(lat: np.ndarray, lon: np.ndarray, seconds: np.ndarray, dist_m: fl
         if j - 1 > i and seconds[j - 1] - seconds[i] >= min_s:
             out.append((i, j))
             i = j
-        else:
-            i += 1
     return out
 
 
@@ -62,14 +75,38 @@ def _in_order(pdf: pd.DataFrame) -> tuple[pd.DataFrame, np.ndarray, np.ndarray,
     return pdf, pdf["latitude"].to_numpy(float), pdf["longitude"].to_numpy(float), pdf["date_time"].to_numpy("datetime64[s]").astype("int64")
 
 
-def _stays_of_activity(pdf: pd.DataFrame, dist_m: float, min_s: float) -> pd.DataFrame:
-    pdf, lat, lon, seconds = _in_order(pdf)
-    times, activity = pdf["date_time"].to_numpy(), int(pdf["activity_id"].iloc[0])
-    rows = [
-        (activity, times[a], times[b - 1], float(lat[a:b].mean()), float(lon[a:b].mean()), b - a)
-        for a, b in find_stays(lat, lon, seconds, dist_m, min_s)
-    ]
-    return pd.DataFrame(rows, columns=["activity_id", "arrive", "leave", "latitude", "longitude", "points"])
+def _whole_activities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Tables of complete activities from batches that are ordered by activity."""
+    held, last = [], None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        ids = batch.column("activity_id").to_numpy()
+        if held and ids[-1] == last:
+            held.append(batch)
+            continue
+        begin, last = int(np.searchsorted(ids, ids[-1])), ids[-1]
+        if held or begin:
+            yield pa.Table.from_batches([*held, batch.slice(0, begin)])
+        held = [batch.slice(begin)]
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _stays(dist_m: float, min_s: float):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for fixes in _whole_activities(batches):
+            ids, times = (fixes.column(c).to_numpy() for c in ("activity_id", "date_time"))
+            lat, lon = (fixes.column(c).to_numpy().astype(float) for c in ("latitude", "longitude"))
+            seconds = times.astype("datetime64[s]").astype("int64")
+            bounds = [0, *(np.flatnonzero(ids[1:] != ids[:-1]) + 1).tolist(), len(ids)]
+            found = [(k + a, k + b) for k, end in zip(bounds, bounds[1:]) for a, b in find_stays(lat[k:end], lon[k:end], seconds[k:end], dist_m, min_s)]
+            first, behind = np.array(found, np.int64).reshape(-1, 2).T
+            centre = [pa.array([float(x[a:b].mean()) for a, b in found], pa.float64()) for x in (lat, lon)]
+            columns = [pa.array(ids[first].astype(np.int64)), pa.array(times[first]), pa.array(times[behind - 1]), *centre, pa.array(behind - first)]
+            yield pa.RecordBatch.from_arrays(columns, ["activity_id", "arrive", "leave", "latitude", "longitude", "points"])
+
+    return run
 
 
 def _usable(points: DataFrame) -> DataFrame:
@@ -79,9 +116,8 @@ def _usable(points: DataFrame) -> DataFrame:
 
 def stay_points(trackpoints: DataFrame, dist_m: float = 200.0, min_s: int = 1200) -> DataFrame:
     """Places where a traveller stayed within `dist_m` metres for at least `min_s` seconds."""
-    return _usable(trackpoints).groupBy("activity_id").applyInPandas(
-        lambda pdf: _stays_of_activity(pdf, dist_m, min_s), STAY_SCHEMA
-    )
+    ordered = _usable(trackpoints).repartition("activity_id").sortWithinPartitions("activity_id", "date_time", "id")
+    return ordered.mapInArrow(_stays(dist_m, min_s), STAY_SCHEMA)
 
 
 DIARY_SCHEMA = (
@@ -126,6 +162,67 @@ def _unit_xyz(lat, lon):
     return F.cos(la) * F.cos(lo), F.cos(la) * F.sin(lo), F.sin(la)
 
 
+def _apart2(a: str, b: str):
+    """Squared distance between the bounding boxes of two cells, in cube sides."""
+    gap = lambda u: F.greatest(F.lit(0.0), F.col(f"{b}.low_{u}") - F.col(f"{a}.high_{u}"), F.col(f"{a}.low_{u}") - F.col(f"{b}.high_{u}"))
+    return sum(gap(u) * gap(u) for u in AXES)
+
+
+def _cell(level: int):
+    """The cell of a spot when each side of a cube is cut into 4**level parts."""
+    return F.struct(*(F.floor(F.col(u) * float(4**level)).alias(u) for u in AXES))
+
+
+def _within_m(a: str, b: str, link_m: float):
+    return haversine_km(f"{a}.latitude", f"{a}.longitude", f"{b}.latitude", f"{b}.longitude") * 1000.0 <= F.lit(link_m)
+
+
+def linked_cubes(spots: DataFrame, link_m: float, side_km: float) -> DataFrame:
+    """(src, dst): pairs of cubes that hold two spots at most `link_m` apart.
+
+    `spots` has latitude, longitude and the coordinates AXES in cube sides. Two crowded cubes
+    aren't compared spot by spot: one spot of each decides most pairs, and bounding boxes rule out
+    others. Cubes still undecided are cut into smaller cells, and only cells that may hold a link go
+    on, until few enough pairs of spots are left to measure them all.
+    """
+    reach2 = (link_m / 1000.0 / side_km) ** 2 * (1 + 1e-6)  # chords are never longer than arcs
+    most, level = max(DIRECT_PAIRS, spots.count()), 0
+
+    def cells():
+        bounds = [f(u).alias(f"{name}_{u}") for u in AXES for f, name in ((F.min, "low"), (F.max, "high"))]
+        spot = F.min(F.struct("latitude", "longitude")).alias("spot")
+        found = spots.groupBy(_cell(level).alias("cell")).agg(*bounds, spot, F.count("*").cast("double").alias("n"))
+        return found.select(F.struct("*").alias("c"))
+
+    def judged(pairs: DataFrame) -> DataFrame:
+        linked = _within_m("a.spot", "b.spot", link_m)
+        return cut_lineage(
+            pairs.filter(_apart2("a", "b") <= reach2)
+            .select("src", "dst", F.col("a.cell").alias("a"), F.col("b.cell").alias("b"), (F.col("a.n") * F.col("b.n")).alias("pairs"), linked.alias("linked"))
+            .filter("linked OR pairs > 1")
+        )
+
+    offsets = [(a, b, c) for a in range(-2, 3) for b in range(-2, 3) for c in range(-2, 3) if (a, b, c) > (0, 0, 0)]
+    ahead = F.explode(F.array(*(F.struct(*((F.col(f"c.cell.{u}") + k).alias(u) for u, k in zip(AXES, o))) for o in offsets)))
+    near = cells().select(F.col("c").alias("a"), ahead.alias("dst")).join(cells().select(F.col("c").alias("b"), F.col("c.cell").alias("dst")), "dst")
+    pairs = judged(near.select(F.col("a.cell").alias("src"), "dst", "a", "b"))
+    links = pairs.filter("linked").select("src", "dst")
+    while True:
+        undecided = pairs.filter("NOT linked").join(pairs.filter("linked").select("src", "dst").distinct(), ["src", "dst"], "left_anti")
+        if (undecided.agg(F.sum("pairs")).first()[0] or 0) <= most or level == DEEPEST:
+            break
+        level += 1
+        whole = F.struct(*(F.shiftright(F.col(f"c.cell.{u}"), 2).alias(u) for u in AXES))
+        parts = lambda side: cells().select(whole.alias(f"in_{side}"), F.col("c").alias(side))
+        pairs = judged(
+            undecided.select("src", "dst", F.col("a").alias("in_a"), F.col("b").alias("in_b")).join(parts("a"), "in_a").join(parts("b"), "in_b")
+        )
+        links = links.unionByName(pairs.filter("linked").select("src", "dst"))
+    each = lambda side: spots.select(_cell(level).alias(side), F.struct("latitude", "longitude").alias(f"at_{side}"))
+    measured = undecided.join(each("a"), "a").join(each("b"), "b").filter(_within_m("at_a", "at_b", link_m))
+    return links.unionByName(measured.select("src", "dst")).distinct()
+
+
 def place_clusters(stays: DataFrame, link_m: float = 100.0) -> DataFrame:
     """Connected groups of stay points linked by chains of distances of at most `link_m`.
 
@@ -133,66 +230,20 @@ def place_clusters(stays: DataFrame, link_m: float = 100.0) -> DataFrame:
     chord space: two points in one cube are always within `link_m`, so each
     cube is one node. Chord length never exceeds arc length, so any linked
     pair lies at most two cubes apart on each axis; only those cube pairs are
-    tested, with the exact great-circle distance.
+    tested, with the exact great-circle distance. `stays` is read several times.
     """
     side_km = link_m / 1000.0 / math.sqrt(3.0) * 0.999
-    x, y, z = _unit_xyz(F.col("latitude"), F.col("longitude"))
     r = F.lit(EARTH_RADIUS_KM / side_km)
-    # Coordinates in units of the cube side: cube (cx, cy, cz) spans [c, c + 1) on each axis.
-    s = stays.select(
-        "activity_id",
-        "arrive",
-        "latitude",
-        "longitude",
-        (x * r).alias("ux"),
-        (y * r).alias("uy"),
-        (z * r).alias("uz"),
-    ).select("*", F.floor("ux").alias("cx"), F.floor("uy").alias("cy"), F.floor("uz").alias("cz"))
-    s = s.withColumn("cube", F.concat_ws(":", "cx", "cy", "cz"))
-    link_u = (link_m / 1000.0) / side_km
-    offsets = [(a, b, c) for a in range(-2, 3) for b in range(-2, 3) for c in range(-2, 3) if (a, b, c) > (0, 0, 0)]
-    off = F.explode(F.array(*[F.array(F.lit(a), F.lit(b), F.lit(c)) for a, b, c in offsets]))
-    probe = s.select(
-        F.col("cube").alias("cube_a"),
-        F.col("latitude").alias("lat_a"),
-        F.col("longitude").alias("lon_a"),
-        "ux",
-        "uy",
-        "uz",
-        "cx",
-        "cy",
-        "cz",
-        off.alias("o"),
-    )
-
-    def gap(u, c, o):
-        lo = F.col(c) + F.col("o")[o]
-        return F.greatest(F.lit(0.0), lo - F.col(u), F.col(u) - (lo + F.lit(1)))
-
-    # Chord length never exceeds arc length: a probe whose straight-line distance
-    # to the neighbour cube's box is beyond the link distance cannot link, so it
-    # is dropped before any pair is formed.
-    box_dist2 = sum(gap(u, c, i) * gap(u, c, i) for i, (u, c) in enumerate([("ux", "cx"), ("uy", "cy"), ("uz", "cz")]))
-    probe = probe.filter(box_dist2 <= F.lit(link_u * link_u)).select(
-        "cube_a",
-        "lat_a",
-        "lon_a",
-        F.concat_ws(":", F.col("cx") + F.col("o")[0], F.col("cy") + F.col("o")[1], F.col("cz") + F.col("o")[2]).alias(
-            "cube"
-        ),
-    )
-    target = s.select("cube", F.col("latitude").alias("lat_b"), F.col("longitude").alias("lon_b"))
-    near = probe.join(target, "cube").filter(
-        haversine_km("lat_a", "lon_a", "lat_b", "lon_b") * 1000.0 <= F.lit(link_m)
-    )
-    cube_edges = near.select(F.col("cube_a").alias("src"), F.col("cube").alias("dst")).distinct()
-    self_edges = s.select(F.col("cube").alias("src"), F.col("cube").alias("dst")).distinct()
-    comp = connected_components(cube_edges.unionByName(self_edges))
-    placed = s.join(comp.withColumnRenamed("node", "cube"), "cube")
-    named = placed.groupBy("component").agg(
-        F.min(F.struct("activity_id", "arrive")).alias("first"), F.count(F.lit(1)).alias("place_size")
-    )
-    return placed.join(named, "component").select(
+    # Coordinates in units of the cube side: cube (x, y, z) spans [x, x + 1) on each axis.
+    units = [(c * r).alias(u) for u, c in zip(AXES, _unit_xyz(F.col("latitude"), F.col("longitude")))]
+    spots = cut_lineage(stays.select("latitude", "longitude").distinct().select("*", *units))
+    s = stays.select("activity_id", "arrive", *units).select("activity_id", "arrive", F.concat_ws(":", *(F.floor(u) for u in AXES)).alias("cube"))
+    cubes = cut_lineage(s.groupBy("cube").agg(F.min(F.struct("activity_id", "arrive")).alias("first"), F.count("*").alias("stays")))
+    links = linked_cubes(spots, link_m, side_km).select(*(F.concat_ws(":", *(f"{c}.{u}" for u in AXES)).alias(c) for c in ("src", "dst")))
+    comp = connected_components(links.unionByName(cubes.select(F.col("cube").alias("src"), F.col("cube").alias("dst"))))
+    placed = cut_lineage(cubes.join(comp.withColumnRenamed("node", "cube"), "cube"))
+    named = placed.groupBy("component").agg(F.min("first").alias("first"), F.sum("stays").alias("place_size"))
+    return s.join(placed.select("cube", "component").join(named, "component"), "cube").select(
         "activity_id",
         "arrive",
         F.col("first.activity_id").alias("place_activity_id"),

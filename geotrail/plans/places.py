@@ -14,7 +14,7 @@ from geotrail.operators import release as R
 from geotrail.operators import spatial as SP
 from geotrail.operators import stays as ST
 from geotrail.operators.graph import connected_components
-from geotrail.session import new_run_dir
+from geotrail.session import cut_lineage, new_run_dir
 from geotrail.sources.tables import read_table, table_path
 
 
@@ -25,7 +25,7 @@ def stay_points(spark: SparkSession, table_dir: str, dist_m: float = 200.0, min_
 
 def place_clusters(spark: SparkSession, table_dir: str, link_m: float = 100.0) -> DataFrame:
     """Stay points of all users grouped into places linked by chains of short distances."""
-    return ST.place_clusters(ST.stay_points(read_table(spark, table_dir, "trackpoints")), link_m)
+    return ST.place_clusters(cut_lineage(ST.stay_points(read_table(spark, table_dir, "trackpoints"))), link_m)
 
 
 def _day_logs(spark: SparkSession, table_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -3,13 +3,18 @@
 import math
 import os
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from geotrail.operators import spatial as SP
 from geotrail.operators import stays as ST
 from geotrail.operators.graph import connected_components
 from geotrail.plans import places as P
+from geotrail.session import cut_lineage
 from geotrail.sources.tables import read_table
 
 
@@ -139,6 +144,56 @@ def test_place_clusters_dense_random(spark):
     assert got == want
 
 
+@pytest.mark.parametrize("apart_m", [99, 101])
+def test_crowded_cubes_are_not_compared_pairwise(spark, monkeypatch, apart_m):
+    # made-up stays: two crowds of 900 spots each, nearest to each other at `apart_m`
+    degree, side = 111194.92664, np.linspace(0, 20, 30)
+    north, east = (x.ravel() for x in np.meshgrid(side, side))
+    crowd = lambda shift: np.column_stack((40 + (shift + north) / degree, 116 + east / degree))
+    table = pd.DataFrame(np.concatenate((crowd(0), crowd(20 + apart_m))), columns=["latitude", "longitude"])
+    table.insert(0, "activity_id", np.arange(len(table)))
+    stays = spark.createDataFrame(table).withColumn("arrive", F.lit("2008-01-01").cast("timestamp_ntz"))
+    measured = []
+    monkeypatch.setattr(ST, "DIRECT_PAIRS", 0)
+    monkeypatch.setattr(ST, "cut_lineage", lambda df: measured.append((out := cut_lineage(df)).count()) or out)
+    sizes = {tuple(r) for r in ST.place_clusters(stays).select("place_activity_id", "place_size").distinct().collect()}
+    assert sizes == ({(0, 1800)} if apart_m < 100 else {(0, 900), (900, 900)})
+    assert max(measured) < 20_000  # of 810,000 pairs
+
+
+def test_stays_equal_a_search_from_every_fix():
+    # made-up walks with rests, returns and repeated times
+    def plain(lat, lon, seconds, dist_m, min_s):
+        i, out = 0, []
+        while i < len(lat):
+            far = np.flatnonzero(ST._haversine_m(lat[i], lon[i], lat[i + 1 :], lon[i + 1 :]) > dist_m)
+            j = i + 1 + int(far[0]) if len(far) else len(lat)
+            stay = j - 1 > i and seconds[j - 1] - seconds[i] >= min_s
+            out += [(i, j)] * int(stay)
+            i = j if stay else i + 1
+        return out
+
+    rng, total = np.random.default_rng(3), 0
+    for _ in range(200):
+        n = int(rng.integers(1, 120))
+        steps = rng.normal(0, 0.001, (2, n)) * (rng.random(n) < 0.4)
+        lat, lon = 40 + steps[0].cumsum(), 116 + steps[1].cumsum()
+        seconds = rng.integers(0, 300, n).cumsum()
+        for min_s in (0, 600, 1200):
+            found = ST.find_stays(lat, lon, seconds, 200.0, min_s)
+            total += len(found)
+            assert found == plain(lat, lon, seconds, 200.0, min_s)
+    assert total > 500
+
+
+def test_activities_may_span_batches():
+    rows = pa.RecordBatch.from_pydict({"activity_id": [1, 1, 2, 3, 3, 3, 3, 3, 4]})
+    for size in range(1, 10):
+        parts = [t.column(0).to_pylist() for t in ST._whole_activities(rows.slice(k, size) for k in range(0, 9, size))]
+        assert sum(parts, []) == rows.column(0).to_pylist()
+        assert all(a[-1] < b[0] for a, b in zip(parts, parts[1:]))
+
+
 def test_home_is_the_place_of_most_nights(spark):
     # made-up logs: two nights at one place, one at another, and long days at work
     from datetime import datetime, timedelta
