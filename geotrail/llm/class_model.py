@@ -136,11 +136,12 @@ def exchange(pairs: DataFrame, items: int, classes: int = CLASSES, rounds: int =
     """(class of each item, counts of class after class).
 
     The table of pairs stays on the cluster; each round brings back how often each item stands
-    beside each class, which is bounded by items times classes.
+    beside each class, which is bounded by items times classes. Such tables come as Arrow columns:
+    as rows, they would take many times the memory.
     """
     spark = pairs.sparkSession
     sizes = np.zeros(items)
-    for row in pairs.groupBy("item").agg(F.sum("n").alias("n")).toPandas().itertuples():
+    for row in pairs.groupBy("item").agg(F.sum("n").alias("n")).toArrow().to_pandas().itertuples():
         sizes[row.item] = row.n
     # the most frequent items found the classes, the others start in the last one
     group = np.full(items, classes - 1)
@@ -149,7 +150,7 @@ def exchange(pairs: DataFrame, items: int, classes: int = CLASSES, rounds: int =
     def beside(of: str, other: str) -> np.ndarray:
         table = spark.createDataFrame([(int(i), int(c)) for i, c in enumerate(group)], "other long, class long")
         found = (
-            pairs.join(F.broadcast(table), F.col(other) == F.col("other")).groupBy(of, "class").agg(F.sum("n").alias("n")).toPandas()
+            pairs.join(F.broadcast(table), F.col(other) == F.col("other")).groupBy(of, "class").agg(F.sum("n").alias("n")).toArrow().to_pandas()
         )
         out = np.zeros((items, classes))
         out[found[of], found["class"]] = found["n"]
@@ -240,7 +241,7 @@ def fit(texts: DataFrame, counts: DataFrame, founding_words: int = FOUNDING_WORD
     """(model, word table) from the text column and its word counts; the table has word, n and class."""
     end = int(END.view(np.int64))
     # how many words occur n times: a short table that gives the thresholds and the discount
-    often = counts.groupBy("n").agg(F.count("*").alias("words")).toPandas().sort_values("n", ascending=False)
+    often = counts.groupBy("n").agg(F.count("*").alias("words")).toArrow().to_pandas().sort_values("n", ascending=False)
     tokens, words = int((often["n"] * often["words"]).sum()), int(often["words"].sum())
 
     def least(limit: int) -> int:
@@ -251,7 +252,7 @@ def fit(texts: DataFrame, counts: DataFrame, founding_words: int = FOUNDING_WORD
     discount = min(0.95, max(0.1, once / (once + 2 * twice))) if once else 0.5
     held_from = least(HELD_WORDS)
     ids = lambda found: found["word"].to_numpy(np.int64).view(np.uint64)
-    held = counts.filter((F.col("n") >= held_from) & (F.col("word") != end)).toPandas()
+    held = counts.filter((F.col("n") >= held_from) & (F.col("word") != end)).toArrow().to_pandas()
     founding = Held(ids(held[held["n"] >= least(founding_words)]))
     pairs = cut_lineage(count_pairs(texts, founding))
     item_class, moves = exchange(pairs, len(founding.hashes) + ENDINGS + 1, classes)
@@ -274,10 +275,10 @@ def fit(texts: DataFrame, counts: DataFrame, founding_words: int = FOUNDING_WORD
     ending = F.get(F.array(*(F.lit(int(c)).cast("long") for c in of_ending)), F.pmod("word", F.lit(ENDINGS)).cast("int"))
     table = cut_lineage(counts.join(chosen, "word", "left").select("word", "n", F.coalesce("class", ending).alias("class")))
 
-    totals = table.groupBy("class").agg(F.sum("n").alias("n"), F.count("*").alias("kinds")).toPandas()
+    totals = table.groupBy("class").agg(F.sum("n").alias("n"), F.count("*").alias("kinds")).toArrow().to_pandas()
     size, kinds = np.zeros(classes), np.zeros(classes)
     size[totals["class"]], kinds[totals["class"]] = totals["n"], totals["kinds"]
-    held = table.filter((F.col("n") >= held_from) & (F.col("word") != end)).toPandas()
+    held = table.filter((F.col("n") >= held_from) & (F.col("word") != end)).toArrow().to_pandas()
     end_count = int(table.filter(F.col("word") == end).agg(F.sum("n")).first()[0] or 0)
     words_held = Held(ids(held), held["n"].to_numpy(np.int64), held["class"].to_numpy(np.int64))
     # the discounted part of every seen word of a class is what its unseen words share

@@ -68,6 +68,17 @@ def test_class_scores_equal_plain_python_and_sum_to_one(spark, sf0001, monkeypat
     assert all(math.isclose(scores[0][i], scores[1][i], rel_tol=1e-9) for i in scores[0])
 
 
+def test_model_tables_are_not_collected_as_rows(spark, monkeypatch):
+    docs = spark.createDataFrame([(k, f"word{k % 7} and word{k % 5} again") for k in range(40)], "doc_id long, text string")
+
+    def as_rows(self):
+        raise AssertionError("rows take many times the memory of Arrow columns")
+
+    monkeypatch.setattr(type(docs), "toPandas", as_rows)
+    model, _ = class_model.fit(docs.select("text"), class_model.count_words(docs.select("text")), founding_words=5, classes=4)
+    assert model.tokens == 40 * 5 and len(model.held.hashes) == 9
+
+
 def test_scores_without_training_rows(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     row = class_model.score_texts(docs, F.lit(False)).first()
